@@ -157,10 +157,31 @@ def audit_calls(calls: DataFrame) -> DataFrame:
 
 
 def with_validity(calls: DataFrame) -> DataFrame:
-    """Distinct calls with ``error`` (null when valid) and the parsed ``args`` variant."""
-    return (distinct_calls(calls)
-            .withColumn("error", call_error(F.col("tool"), F.col("arguments")))
-            .withColumn("args", F.try_parse_json("arguments")))
+    """Distinct calls with ``error`` (null when valid) and the parsed ``args`` variant.
+
+    Input that already carries ``error`` (see :func:`validated_log`) is not
+    validated again.
+    """
+    if "error" not in calls.columns:
+        calls = (distinct_calls(calls)
+                 .withColumn("error", call_error(F.col("tool"), F.col("arguments"))))
+    return calls.withColumn("args", F.try_parse_json("arguments"))
+
+
+def validated_log(calls: DataFrame) -> DataFrame:
+    """Distinct calls with their ``error``, validated once and checkpointed.
+
+    Replay reads the log in several branches; checkpointing the validated log
+    to the shared checkpoint folder keeps the costly shape checks to one pass
+    and cuts the lineage, so a lost executor re-reads files rather than
+    re-validating.
+    """
+    from factweave.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(calls.sparkSession)
+    out = (distinct_calls(calls)
+           .withColumn("error", call_error(F.col("tool"), F.col("arguments"))))
+    return out.checkpoint(eager=True)
 
 
 def items_of(calls: DataFrame, tool: str, field: str) -> DataFrame:

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factweave.functions.calls import audit_calls, items_of, with_validity
+from factweave.functions.calls import items_of, validated_log, with_validity
 from factweave.model import Graph
 
 
@@ -93,7 +93,12 @@ def failed_adds(adds: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def replay(start: Graph, calls: DataFrame) -> ReplayResult:
-    """The graph after applying every valid write call of ``calls`` in ``seq`` order."""
+    """The graph after applying every valid write call of ``calls`` in ``seq`` order.
+
+    ``calls`` is a raw log, or one from :func:`validated_log`.
+    """
+    if "error" not in calls.columns:
+        calls = validated_log(calls)
     ev = log_events(calls)
     spans = lifetimes(start.entities, ev["creates"], ev["deletes"])
     failed = failed_adds(ev["adds"], spans)
@@ -168,6 +173,7 @@ def replay(start: Graph, calls: DataFrame) -> ReplayResult:
                  .agg(F.min(F.struct("seq", "item", "created_at")).alias("_f"))
                  .select(*triple, F.col("_f.created_at").alias("created_at")))
 
-    failed_all = (audit_calls(calls).select("seq", F.lit("invalid").alias("reason"))
+    failed_all = (calls.where(F.col("error").isNotNull())
+                  .select("seq", F.lit("invalid").alias("reason"))
                   .unionByName(failed.select("seq", F.lit("unknown entity").alias("reason"))))
     return ReplayResult(Graph(entities, observations, relations), failed_all, spans)
