@@ -150,3 +150,127 @@ def audit_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged calls whose tool or arguments break the declared shapes."""
     return _audit_calls(read_table(spark, data_dir, "calls"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result SQL states exactly; tests compare the jobs with them.
+GRAPH_CTE = """
+WITH g_obs AS (
+  SELECT o.id, e.name AS entity_name, o.content, o.created_at
+  FROM observations o JOIN entities e ON o.entity_id = e.id),
+g_rel AS (
+  SELECT f.name AS from_name, t.name AS to_name, r.relation_type, r.created_at
+  FROM relations r JOIN entities f ON r.from_entity_id = f.id
+  JOIN entities t ON r.to_entity_id = t.id)
+"""
+
+ENTITY_DEGREE_SQL = GRAPH_CTE + """
+SELECT e.name,
+  (SELECT count(*) FROM g_rel WHERE from_name = e.name) AS out_degree,
+  (SELECT count(*) FROM g_rel WHERE to_name = e.name) AS in_degree,
+  (SELECT count(*) FROM g_obs WHERE entity_name = e.name) AS n_observations
+FROM entities e
+"""
+
+GRAPH_PROFILE_BY_TYPE_SQL = GRAPH_CTE + """
+SELECT e.entity_type, count(*) AS n_entities,
+  sum((SELECT count(*) FROM g_obs WHERE entity_name = e.name))::BIGINT AS n_observations,
+  sum((SELECT count(*) FROM g_rel WHERE from_name = e.name))::BIGINT AS n_out_relations,
+  sum((SELECT count(*) FROM g_rel WHERE to_name = e.name))::BIGINT AS n_in_relations
+FROM entities e GROUP BY e.entity_type
+"""
+
+RELATION_TYPE_COUNTS_SQL = GRAPH_CTE + """
+SELECT relation_type, count(*) AS n_relations, count(DISTINCT from_name) AS n_sources,
+  count(DISTINCT to_name) AS n_targets
+FROM g_rel GROUP BY relation_type
+"""
+
+ISOLATED_ENTITIES_SQL = GRAPH_CTE + """
+SELECT name, entity_type, created_at FROM entities e
+WHERE NOT EXISTS (SELECT 1 FROM g_obs WHERE entity_name = e.name)
+  AND NOT EXISTS (SELECT 1 FROM g_rel WHERE from_name = e.name OR to_name = e.name)
+"""
+
+REPEATED_OBSERVATIONS_SQL = GRAPH_CTE + """
+SELECT entity_name AS name, content, count(*) AS copies
+FROM g_obs GROUP BY entity_name, content HAVING count(*) >= 2
+"""
+
+SELF_LOOPS_SQL = GRAPH_CTE + """
+SELECT from_name AS name, relation_type AS "relationType" FROM g_rel WHERE from_name = to_name
+"""
+
+RECIPROCAL_RELATIONS_SQL = GRAPH_CTE + """
+SELECT a.from_name AS name_a, a.to_name AS name_b, a.relation_type AS "relationType"
+FROM g_rel a JOIN g_rel b
+  ON a.from_name = b.to_name AND a.to_name = b.from_name AND a.relation_type = b.relation_type
+WHERE a.from_name < a.to_name
+"""
+
+MONTHLY_OBSERVATION_ACTIVITY_SQL = GRAPH_CTE + """
+SELECT date_trunc('month', o.created_at)::DATE AS month, e.entity_type,
+  count(*) AS n_observations, count(DISTINCT o.entity_name) AS n_entities
+FROM g_obs o JOIN entities e ON e.name = o.entity_name
+WHERE o.created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+STALE_ENTITIES_SQL = GRAPH_CTE + """
+SELECT e.name, e.entity_type, max(o.created_at) AS last_observed_at
+FROM entities e LEFT JOIN g_obs o ON o.entity_name = e.name
+GROUP BY e.name, e.entity_type
+HAVING max(o.created_at) IS NULL OR max(o.created_at) < TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+TOP_CONNECTED_ENTITIES_SQL = GRAPH_CTE + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY degree DESC, name ASC)::INT AS rank, name, degree FROM (
+    SELECT e.name, (SELECT count(*) FROM g_rel WHERE from_name = e.name)
+                 + (SELECT count(*) FROM g_rel WHERE to_name = e.name) AS degree
+    FROM entities e)) WHERE rank <= 50
+"""
+
+CALL_VOLUME_BY_TOOL_DAY_SQL = """
+SELECT ts::DATE AS day, tool, count(*) AS n_calls, count(DISTINCT session_id) AS n_sessions
+FROM (SELECT DISTINCT * FROM calls) GROUP BY 1, 2
+"""
+
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, count(*) AS n_calls,
+  count(*) FILTER (WHERE tool IN ('create_entities', 'create_relations', 'add_observations',
+    'delete_entities', 'delete_observations', 'delete_relations')) AS n_writes,
+  min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT DISTINCT * FROM calls) GROUP BY session_id
+"""
+
+REDELIVERED_CALLS_SQL = """
+SELECT seq, count(*) AS copies, any_value(tool) AS tool FROM calls GROUP BY seq
+HAVING count(*) > 1
+"""
+
+LATE_CALLS_SQL = """
+SELECT seq, ts, (epoch_us(prior) - epoch_us(ts)) / 1e6 AS lag_seconds FROM (
+  SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    AS prior FROM (SELECT DISTINCT * FROM calls))
+WHERE ts < prior
+"""
+
+AUDIT_GRAPH_SQL = """
+SELECT 'null_name' AS rule, 'entities' AS table_name, id AS row_id FROM entities WHERE name IS NULL
+UNION ALL SELECT 'null_type', 'entities', id FROM entities WHERE entity_type IS NULL
+UNION ALL SELECT 'duplicate_name', 'entities', id FROM entities
+  WHERE name IN (SELECT name FROM entities GROUP BY name HAVING count(*) > 1)
+UNION ALL SELECT 'null_content', 'observations', id FROM observations WHERE content IS NULL
+UNION ALL SELECT 'orphan_observation', 'observations', id FROM observations o
+  WHERE entity_id IS NULL OR NOT EXISTS (SELECT 1 FROM entities e WHERE e.id = o.entity_id)
+UNION ALL SELECT 'null_type', 'relations', id FROM relations WHERE relation_type IS NULL
+UNION ALL SELECT 'dangling_from', 'relations', id FROM relations r
+  WHERE from_entity_id IS NULL OR NOT EXISTS (SELECT 1 FROM entities e WHERE e.id = r.from_entity_id)
+UNION ALL SELECT 'dangling_to', 'relations', id FROM relations r
+  WHERE to_entity_id IS NULL OR NOT EXISTS (SELECT 1 FROM entities e WHERE e.id = r.to_entity_id)
+UNION ALL SELECT 'duplicate_relation', 'relations', id FROM relations
+  WHERE (from_entity_id, to_entity_id, relation_type) IN (
+    SELECT (from_entity_id, to_entity_id, relation_type) FROM relations
+    WHERE from_entity_id IS NOT NULL AND to_entity_id IS NOT NULL AND relation_type IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1)
+"""

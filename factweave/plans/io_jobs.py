@@ -77,3 +77,21 @@ def export_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        F.col("value").alias("json"))
     return ent.unionByName(rel)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result SQL states exactly; tests compare the jobs with them.
+IMPORT_GRAPH_ENTITIES_SQL = """
+SELECT name, entity_type, created_at, updated_at FROM entities
+"""
+
+IMPORT_GRAPH_OBSERVATIONS_SQL = """
+SELECT o.id AS pos, e.name AS entity_name, o.content, o.created_at
+FROM observations o JOIN entities e ON o.entity_id = e.id
+"""
+
+IMPORT_GRAPH_RELATIONS_SQL = """
+SELECT f.name AS from_name, t.name AS to_name, r.relation_type, r.created_at
+FROM relations r JOIN entities f ON r.from_entity_id = f.id
+JOIN entities t ON r.to_entity_id = t.id
+"""

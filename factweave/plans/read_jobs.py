@@ -114,3 +114,36 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and relations the graph search returns, per stored search text."""
     g = load_store(spark, data_dir)
     return search.search_hit_counts(g, read_table(spark, data_dir, "search_terms"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result SQL states exactly; tests compare the jobs with them.
+READ_GRAPH_RELATIONS_SQL = """
+SELECT f.name AS "from", t.name AS "to", r.relation_type AS "relationType"
+FROM relations r JOIN entities f ON r.from_entity_id = f.id
+JOIN entities t ON r.to_entity_id = t.id
+"""
+
+LOOKUP_ENTITIES_SQL = """
+SELECT s.query_id, e.name, e.entity_type AS "entityType"
+FROM search_terms s JOIN entities e ON s.query = e.name
+"""
+
+INDUCED_RELATIONS_SQL = """
+SELECT f.name AS "from", t.name AS "to", r.relation_type AS "relationType"
+FROM relations r JOIN entities f ON r.from_entity_id = f.id
+JOIN entities t ON r.to_entity_id = t.id
+WHERE f.entity_type = 'person' AND t.entity_type = 'person'
+"""
+
+MATCH_PATTERN_SQL = r"""
+SELECT id, content FROM observations WHERE content ILIKE '%0\% off%' ESCAPE '\'
+"""
+
+ENTITY_OBSERVATIONS_SQL = """
+SELECT e.name AS "entityName",
+  row_number() OVER (PARTITION BY e.name ORDER BY o.created_at ASC NULLS LAST, o.id) AS position,
+  o.content
+FROM observations o JOIN entities e ON o.entity_id = e.id
+WHERE e.name IN ('default_user', 'Home', 'reading list', 'Nobody Known')
+"""

@@ -224,3 +224,43 @@ def table_counts(graph: Graph) -> DataFrame:
               for t in ("entities", "observations", "relations")]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result SQL states exactly; tests compare the jobs with them.
+_G_REL = """
+SELECT f.name AS from_name, t.name AS to_name, r.relation_type, f.entity_type AS ft,
+  t.entity_type AS tt
+FROM relations r JOIN entities f ON r.from_entity_id = f.id
+JOIN entities t ON r.to_entity_id = t.id
+"""
+
+DELETE_ENTITIES_RELATIONS_SQL = f"""
+SELECT from_name AS "from", to_name AS "to", relation_type AS "relationType"
+FROM ({_G_REL}) WHERE ft <> 'task' AND tt <> 'task'
+"""
+
+DELETE_RELATIONS_SQL = f"""
+SELECT from_name AS "from", to_name AS "to", relation_type AS "relationType"
+FROM ({_G_REL}) g
+WHERE NOT EXISTS (SELECT 1 FROM relation_import i
+  WHERE i."from" = g.from_name AND i."to" = g.to_name AND i."relationType" = g.relation_type)
+"""
+
+RESOLVE_RELATIONS_SQL = """
+SELECT DISTINCT pos, "from", "to", "relationType",
+  coalesce("from" IN (SELECT name FROM entities), false) AS from_found,
+  coalesce("to" IN (SELECT name FROM entities), false) AS to_found
+FROM relation_import
+"""
+
+BULK_IMPORT_REJECTS_SQL = """
+SELECT DISTINCT pos, CASE
+  WHEN name IS NULL THEN 'null name'
+  WHEN "entityType" IS NULL THEN 'null type'
+  WHEN observations IS NULL THEN 'null observations'
+  ELSE 'null observation' END AS reason
+FROM entity_import
+WHERE name IS NULL OR "entityType" IS NULL OR observations IS NULL
+  OR list_count(observations) < len(observations)
+"""
