@@ -16,6 +16,7 @@ from factweave.functions.pattern import like_pattern, like_pattern_col, literal_
 from factweave.functions.text import lexemes_col, lexemes_of
 from factweave.model import Graph
 from factweave.operators.reads import induced_relations, nest_observations, relation_items
+from factweave.session import ensure_checkpoint_dir
 
 
 def match_pattern(df: DataFrame, column: str, query: str) -> DataFrame:
@@ -92,26 +93,50 @@ def _query_table(queries: DataFrame) -> DataFrame:
             .withColumn("n_lex", F.size("lexemes")))
 
 
+# Wildcard patterns up to this many get one filter each with a constant pattern.
+WILDCARD_FILTER_LIMIT = 64
+
+
 def _pattern_hits(texts: DataFrame, text_cols: list[str], key: str,
                   qt: DataFrame) -> DataFrame:
     """``(query_id, key)`` pairs where one of ``text_cols`` matches the query pattern.
 
-    The query table is small and of bounded size, so it is broadcast and joined
-    under the match condition. Wildcard-free patterns compare by substring of
-    the lower-cased text; only the rest evaluate LIKE.
+    Wildcard-free patterns (most search texts) compare by substring of the
+    lower-cased text in a join with the broadcast query table, which is small
+    and of bounded size. A pattern with inner wildcards needs LIKE, whose regex
+    Spark compiles once only for a constant pattern: a bounded number of them
+    (checked against ``WILDCARD_FILTER_LIMIT``) become one filter each; beyond
+    that they are evaluated in the join as well.
     """
     lowered = texts.select(key, *[F.lower(F.col(c)).alias(f"_l{i}") for i, c in enumerate(text_cols)],
                            *[F.col(c).alias(f"_r{i}") for i, c in enumerate(text_cols)])
+    wild = qt.where(F.col("literal").isNull()).select("query_id", "pattern")
+    wild_rows = wild.limit(WILDCARD_FILTER_LIMIT + 1).collect()
+    inline_wild = len(wild_rows) <= WILDCARD_FILTER_LIMIT
     conds = []
     for i in range(len(text_cols)):
-        conds.append(F.when(F.col("literal").isNotNull(),
-                            F.col(f"_l{i}").contains(F.col("literal")))
-                     .otherwise(F.ilike(F.col(f"_r{i}"), F.col("pattern"))))
+        literal_match = F.col(f"_l{i}").contains(F.col("literal"))
+        if inline_wild:
+            conds.append(F.col("literal").isNotNull() & literal_match)
+        else:
+            conds.append(F.when(F.col("literal").isNotNull(), literal_match)
+                         .otherwise(F.ilike(F.col(f"_r{i}"), F.col("pattern"))))
     cond = conds[0]
     for c in conds[1:]:
         cond = cond | c
-    pats = F.broadcast(qt.select("query_id", "pattern", "literal"))
-    return lowered.join(pats, cond, "inner").select("query_id", key)
+    pats = qt.select("query_id", "pattern", "literal")
+    if inline_wild:
+        pats = pats.where(F.col("literal").isNotNull())
+    hits = lowered.join(F.broadcast(pats), cond, "inner").select("query_id", key)
+    if inline_wild:
+        for row in wild_rows:
+            match = None
+            for i in range(len(text_cols)):
+                m = F.col(f"_r{i}").ilike(row["pattern"])
+                match = m if match is None else (match | m)
+            hits = hits.unionByName(lowered.where(match).select(
+                F.lit(row["query_id"]).cast("bigint").alias("query_id"), key))
+    return hits
 
 
 def _fulltext_hits(index: DataFrame, keys: list[str], out_key: str,
@@ -148,8 +173,12 @@ def search_many(graph: Graph, queries: DataFrame) -> DataFrame:
 
 
 def search_hit_counts(graph: Graph, queries: DataFrame) -> DataFrame:
-    """Per search text: entities matched and relations among them (0 for null texts)."""
-    hits = search_many(graph, queries)
+    """Per search text: entities matched and relations among them (0 for null texts).
+
+    The matches feed two counts, so they are checkpointed once.
+    """
+    ensure_checkpoint_dir(graph.entities.sparkSession)
+    hits = search_many(graph, queries).checkpoint(eager=True)
     n_ent = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_entities"))
     rels = graph.relations.select("from_name", "to_name")
     f = hits.select("query_id", F.col("name").alias("from_name"))
