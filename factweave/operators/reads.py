@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factweave.model import Graph, observation_order_key
+from factweave.session import ensure_checkpoint_dir
 
 
 def _name_frame(graph: Graph, names: Iterable[str] | DataFrame) -> DataFrame:
@@ -103,16 +104,38 @@ def open_nodes(graph: Graph, names: Iterable[str] | DataFrame) -> tuple[DataFram
     return ents, rels
 
 
-def entity_observations(graph: Graph, names: Iterable[str] | DataFrame) -> DataFrame:
-    """``(entityName, position, content)``: each named entity's observations, oldest first."""
+def entity_observations(graph: Graph, names: Iterable[str] | DataFrame,
+                        partitions: int | None = None) -> DataFrame:
+    """``(entityName, position, content)``: each named entity's observations, oldest first.
+
+    Positions are numbered without gathering an entity in one task: rows are
+    range-partitioned on (entity, order key), so a hot entity spans many
+    partitions; each partition numbers its sorted rows, and a small table of
+    per-(partition, entity) counts gives every partition its starting offset.
+    """
     if isinstance(names, DataFrame):
         obs = graph.observations.join(
             _name_frame(graph, names).select(F.col("name").alias("entity_name")),
             "entity_name", "left_semi")
     else:
         obs = graph.observations.where(F.col("entity_name").isin(list(dict.fromkeys(names))))
-    w = Window.partitionBy("entity_name").orderBy(
-        "seq", F.col("created_at").asc_nulls_last(), "pos", "idx")
-    return obs.select(F.col("entity_name").alias("entityName"),
-                      F.row_number().over(w).cast("bigint").alias("position"),
-                      "content")
+    spark = graph.entities.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    late = F.col("created_at").isNull().alias("_late")
+    keys = ["entity_name", "seq", "_late", "created_at", "pos", "idx"]
+    ranged = (obs.select("entity_name", "content", "seq", late, "created_at", "pos", "idx")
+              .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_part", "entity_name").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = (Window.partitionBy("entity_name").orderBy("_part")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    return (ranged.join(offsets, ["_part", "entity_name"])
+            .select(F.col("entity_name").alias("entityName"),
+                    (F.col("_before") + F.col("_row") - F.col("_first") + 1)
+                    .cast("bigint").alias("position"),
+                    "content"))
