@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factweave.functions.stemmer import stem
+from factweave.functions.stemmer import EXCEPTIONS, stem
 
 # The 127-word English stop list of the text-search configuration, in its natural
 # order (it equals the first 127 words of Spark's English StopWordsRemover list).
@@ -93,3 +93,35 @@ def words_col(text: Column) -> Column:
 def lexemes_col(text: Column) -> Column:
     """Distinct lexemes of ``text`` as ``array<string>``; ``[]`` for none."""
     return _stem_arrays(words_col(text))
+
+
+def lexeme_prefix(lexeme: str) -> str:
+    """Text every word stemming to ``lexeme`` starts with.
+
+    Porter2 only rewrites the end of a word and adds at most one letter of its
+    own, so all but the last letter of a stem begin the word; the whole-word
+    exceptions (such as dying -> die) need the last two letters dropped.
+    Unstemmed digit tokens are their own prefix.
+    """
+    if _DIGIT.search(lexeme):
+        return lexeme
+    if lexeme in _EXCEPTION_STEMS:
+        return lexeme[:-2]
+    return lexeme[:-1]
+
+
+_EXCEPTION_STEMS = frozenset(EXCEPTIONS.values())
+
+
+def fulltext_prefilter(text: Column, lexemes: list[str]) -> Column:
+    """A JVM-side condition every text holding all ``lexemes`` meets.
+
+    Used to skip the Python stemmer for texts that cannot match.
+    """
+    cond = F.lit(True)
+    low = F.lower(text)
+    for lex in lexemes:
+        prefix = lexeme_prefix(lex)
+        if prefix:
+            cond = cond & low.contains(prefix)
+    return cond

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.functions.pattern import like_pattern, like_pattern_col, literal_col
-from factweave.functions.text import lexemes_col, lexemes_of
+from factweave.functions.text import fulltext_prefilter, lexemes_col, lexemes_of
 from factweave.model import Graph
 from factweave.operators.reads import induced_relations, nest_observations, relation_items
 from factweave.session import ensure_checkpoint_dir
@@ -43,7 +43,7 @@ def match_fulltext(df: DataFrame, column: str, query: str) -> DataFrame:
     cond = fulltext_condition(F.col(column), query)
     if cond is None:
         return df.limit(0)
-    return df.where(cond)
+    return df.where(fulltext_prefilter(F.col(column), lexemes_of(query))).where(cond)
 
 
 def build_text_index(df: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -60,17 +60,16 @@ def matched_names(graph: Graph, query: str) -> DataFrame:
     """Distinct names of the entities that ``query`` matches."""
     pattern = like_pattern(query)
     ents = graph.entities
-    by_entity = F.col("name").ilike(pattern) | F.col("entity_type").ilike(pattern)
-    name_ft = fulltext_condition(F.col("name"), query)
-    if name_ft is not None:
-        by_entity = by_entity | name_ft
-    obs_cond = F.col("content").ilike(pattern)
-    obs_ft = fulltext_condition(F.col("content"), query)
-    if obs_ft is not None:
-        obs_cond = obs_cond | obs_ft
-    hits = (ents.where(by_entity).select("name")
-            .unionByName(graph.observations.where(obs_cond)
-                         .select(F.col("entity_name").alias("name"))))
+    obs = graph.observations.select(F.col("entity_name").alias("name"), "content")
+    hits = (ents.where(F.col("name").ilike(pattern) | F.col("entity_type").ilike(pattern))
+            .select("name")
+            .unionByName(obs.where(F.col("content").ilike(pattern)).select("name")))
+    wanted = lexemes_of(query)
+    if wanted:
+        # Full text runs the stemmer only on texts that pass a JVM-side prefilter.
+        hits = (hits
+                .unionByName(match_fulltext(ents.select("name"), "name", query).select("name"))
+                .unionByName(match_fulltext(obs, "content", query).select("name")))
     return hits.distinct()
 
 
