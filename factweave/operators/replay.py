@@ -100,8 +100,9 @@ def replay(start: Graph, calls: DataFrame) -> ReplayResult:
     if "error" not in calls.columns:
         calls = validated_log(calls)
     ev = log_events(calls)
-    spans = lifetimes(start.entities, ev["creates"], ev["deletes"])
-    failed = failed_adds(ev["adds"], spans)
+    # Lifetimes and failed calls feed every output table: computed once.
+    spans = lifetimes(start.entities, ev["creates"], ev["deletes"]).checkpoint(eager=True)
+    failed = failed_adds(ev["adds"], spans).checkpoint(eager=True)
     finals = spans.where(F.col("deleted_seq").isNull())
 
     # Step 3: entities.
