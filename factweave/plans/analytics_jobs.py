@@ -274,3 +274,30 @@ UNION ALL SELECT 'duplicate_relation', 'relations', id FROM relations
     WHERE from_entity_id IS NOT NULL AND to_entity_id IS NOT NULL AND relation_type IS NOT NULL
     GROUP BY ALL HAVING count(*) > 1)
 """
+
+PARALLEL_RELATIONS_SQL = GRAPH_CTE + """
+SELECT from_name AS "from", to_name AS "to", count(*) AS n_types,
+  list(relation_type ORDER BY relation_type) AS types
+FROM g_rel GROUP BY from_name, to_name HAVING count(*) >= 2
+"""
+
+LATEST_OBSERVATION_PER_ENTITY_SQL = GRAPH_CTE + """
+SELECT name, content, created_at, n_observations FROM (
+  SELECT entity_name AS name, content, created_at,
+    count(*) OVER (PARTITION BY entity_name) AS n_observations,
+    row_number() OVER (PARTITION BY entity_name ORDER BY created_at DESC NULLS FIRST, id DESC)
+      AS rn
+  FROM g_obs) WHERE rn = 1
+"""
+
+TOP_LOGGED_SEARCHES_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n_calls DESC, query ASC)::INT AS rank, query, n_calls
+  FROM (
+    SELECT json_extract_string(arguments, '$.query') AS query, count(*) AS n_calls
+    FROM (SELECT DISTINCT * FROM calls)
+    WHERE tool = 'search_nodes' AND arguments IS NOT NULL AND json_valid(arguments)
+      AND json_type(arguments) = 'OBJECT' AND json_type(arguments, '$.query') = 'VARCHAR'
+    GROUP BY 1))
+WHERE rank <= 20
+"""

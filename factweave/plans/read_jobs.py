@@ -147,3 +147,19 @@ SELECT e.name AS "entityName",
 FROM observations o JOIN entities e ON o.entity_id = e.id
 WHERE e.name IN ('default_user', 'Home', 'reading list', 'Nobody Known')
 """
+
+READ_GRAPH_ENTITIES_SQL = """
+SELECT e.name, e.entity_type AS "entityType",
+  coalesce(list(o.content ORDER BY o.created_at ASC NULLS LAST, o.id)
+           FILTER (WHERE o.id IS NOT NULL), []) AS observations
+FROM entities e LEFT JOIN observations o ON o.entity_id = e.id
+GROUP BY e.name, e.entity_type
+"""
+
+OPEN_NODES_RELATIONS_SQL = """
+SELECT f.name AS "from", t.name AS "to", r.relation_type AS "relationType"
+FROM relations r JOIN entities f ON r.from_entity_id = f.id
+JOIN entities t ON r.to_entity_id = t.id
+WHERE f.name IN ('default_user', 'Quillon Labs', 'Home', 'home', 'Nobody Known')
+  AND t.name IN ('default_user', 'Quillon Labs', 'Home', 'home', 'Nobody Known')
+"""

@@ -264,3 +264,45 @@ FROM entity_import
 WHERE name IS NULL OR "entityType" IS NULL OR observations IS NULL
   OR list_count(observations) < len(observations)
 """
+
+_VALID_ENTITY_ITEMS = """
+SELECT DISTINCT pos, name, "entityType", observations FROM entity_import
+WHERE name IS NOT NULL AND "entityType" IS NOT NULL AND observations IS NOT NULL
+  AND list_count(observations) = len(observations)
+"""
+
+CREATE_ENTITIES_SQL = f"""
+SELECT pos, name, "entityType", observations FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY pos) AS rn
+  FROM ({_VALID_ENTITY_ITEMS}))
+WHERE rn = 1 AND name NOT IN (SELECT name FROM entities)
+"""
+
+_G2_NAMES = f"SELECT name FROM entities UNION SELECT name FROM ({CREATE_ENTITIES_SQL})"
+
+_VALID_RELATION_ITEMS = """
+SELECT DISTINCT pos, "from", "to", "relationType" FROM relation_import
+WHERE "from" IS NOT NULL AND "to" IS NOT NULL AND "relationType" IS NOT NULL
+"""
+
+CREATE_RELATIONS_SQL = f"""
+SELECT min(pos) AS pos, "from", "to", "relationType" FROM ({_VALID_RELATION_ITEMS}) i
+WHERE "from" IN ({_G2_NAMES}) AND "to" IN ({_G2_NAMES})
+  AND NOT EXISTS (SELECT 1 FROM ({_G_REL}) g
+    WHERE g.from_name = i."from" AND g.to_name = i."to" AND g.relation_type = i."relationType")
+GROUP BY "from", "to", "relationType"
+"""
+
+SKIPPED_RELATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT pos, "from", "to", "relationType",
+    "from" IN ({_G2_NAMES}) AS from_found, "to" IN ({_G2_NAMES}) AS to_found
+  FROM ({_VALID_RELATION_ITEMS}))
+WHERE NOT (from_found AND to_found)
+"""
+
+DELETE_ENTITIES_ENTITIES_SQL = """
+SELECT e.name, e.entity_type,
+  (SELECT count(*) FROM observations o WHERE o.entity_id = e.id) AS n_observations
+FROM entities e WHERE e.entity_type <> 'task'
+"""
