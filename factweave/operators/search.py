@@ -94,6 +94,8 @@ def _query_table(queries: DataFrame) -> DataFrame:
 
 # Wildcard patterns up to this many get one filter each with a constant pattern.
 WILDCARD_FILTER_LIMIT = 64
+# Most query rows broadcast at once; larger query tables are split into chunks.
+BROADCAST_QUERY_LIMIT = 20_000
 
 
 def _pattern_hits(texts: DataFrame, text_cols: list[str], key: str,
@@ -126,7 +128,15 @@ def _pattern_hits(texts: DataFrame, text_cols: list[str], key: str,
     pats = qt.select("query_id", "pattern", "literal")
     if inline_wild:
         pats = pats.where(F.col("literal").isNotNull())
-    hits = lowered.join(F.broadcast(pats), cond, "inner").select("query_id", key)
+    # The broadcast side is size-checked: beyond the limit the query rows are
+    # split by hash into chunks of bounded size, one broadcast join per chunk.
+    n_chunks = max(1, -(-pats.count() // BROADCAST_QUERY_LIMIT))
+    hits = None
+    for i in range(n_chunks):
+        part = pats if n_chunks == 1 else pats.where(
+            F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)) == i)
+        joined = lowered.join(F.broadcast(part), cond, "inner").select("query_id", key)
+        hits = joined if hits is None else hits.unionByName(joined)
     if inline_wild:
         for row in wild_rows:
             match = None
