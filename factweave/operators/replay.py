@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from factweave.functions.calls import items_of, validated_log, with_validity
 from factweave.model import Graph
+from factweave.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,19 @@ def log_events(calls: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def lifetimes(start_entities: DataFrame, creates: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Per name, each span from an effective create to the next delete (null if open)."""
+def lifetimes(start_entities: DataFrame, creates: DataFrame, deletes: DataFrame,
+              partitions: int | None = None) -> DataFrame:
+    """Per name, each span from an effective create to the next delete (null if open).
+
+    Events are range-partitioned on (name, seq, item), so the events of a hot
+    name spread over many partitions. The event before (and the effective event
+    after) each event is found inside its (partition, name) group; at a group's
+    edge it comes from the neighbouring group of the same name, through a small
+    table with one row per group.
+    """
+    spark = start_entities.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     start = start_entities.select(
         "name", "entity_type", F.lit(0).cast("bigint").alias("seq"),
         F.lit(0).cast("int").alias("item"), F.lit("c").alias("kind"),
@@ -66,15 +78,35 @@ def lifetimes(start_entities: DataFrame, creates: DataFrame, deletes: DataFrame)
                           F.col("item").cast("int"), F.lit("c").alias("kind"), "ts")
     gone = deletes.select("name", F.lit(None).cast("string").alias("entity_type"), "seq",
                           F.col("item").cast("int"), F.lit("d").alias("kind"), "ts")
-    events = start.unionByName(made).unionByName(gone)
-    w = Window.partitionBy("name").orderBy("seq", "item")
-    prev = F.col("prev")
-    effective = events.withColumn("prev", F.lag("kind").over(w)).where(
-        ((F.col("kind") == "c") & (prev.isNull() | (prev == "d")))
-        | ((F.col("kind") == "d") & (prev == "c")))
-    # Effective events alternate c, d, c, ...: a create's end is the next event.
-    return (effective
-            .withColumn("deleted_seq", F.lead("seq").over(w))
+    events = (start.unionByName(made).unionByName(gone)
+              .repartitionByRange(n, "name", "seq", "item")
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    order = F.struct("seq", "item")
+    local = Window.partitionBy("_part", "name").orderBy("seq", "item")
+    by_part = Window.partitionBy("name").orderBy("_part")
+
+    # The event before each event: inside the group, else the previous group's last.
+    group_last = (events.groupBy("name", "_part")
+                  .agg(F.max_by("kind", order).alias("_last"))
+                  .withColumn("_before", F.lag("_last").over(by_part))
+                  .select("name", "_part", "_before"))
+    prev = (events.withColumn("_prev", F.lag("kind").over(local))
+            .join(group_last, ["name", "_part"])
+            .withColumn("prev", F.coalesce("_prev", "_before")))
+    effective = prev.where(
+        ((F.col("kind") == "c") & (F.col("prev").isNull() | (F.col("prev") == "d")))
+        | ((F.col("kind") == "d") & (F.col("prev") == "c"))
+    ).select("name", "entity_type", "seq", "item", "kind", "ts", "_part")
+
+    # Effective events alternate c, d, c, ...: a create's end is the next one.
+    group_first = (effective.groupBy("name", "_part")
+                   .agg(F.min_by("seq", order).alias("_first"))
+                   .withColumn("_after", F.lead("_first").over(by_part))
+                   .select("name", "_part", "_after"))
+    return (effective.withColumn("_next", F.lead("seq").over(local))
+            .join(group_first, ["name", "_part"])
+            .withColumn("deleted_seq", F.coalesce("_next", "_after"))
             .where(F.col("kind") == "c")
             .select("name", "entity_type", F.col("seq").alias("created_seq"),
                     F.col("item").alias("created_item"), "deleted_seq",

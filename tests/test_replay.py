@@ -159,3 +159,35 @@ def test_stream_counts_and_audit_once_per_seq(spark, odd_dir):
     assert {(r.hour, r.tool): r.n_calls for r in got} == {(r.hour, r.tool): r["count"] for r in want}
     assert sorted(tuple(r) for r in jobs.read_quarantine(spark, f"{base}/q").collect()) == \
         sorted(tuple(r) for r in audit_calls(calls).collect())
+
+
+def test_lifetimes_of_a_hot_name_across_partitions(spark):
+    """Lifetimes of a name whose events span many range partitions match a plain scan."""
+    import random
+
+    from factweave.operators.replay import lifetimes
+
+    rng = random.Random(7)
+    events = []
+    for seq in range(1, 2001):
+        name = "hot" if rng.random() < 0.8 else f"n{rng.randrange(20)}"
+        events.append((name, seq, rng.choice("ccd")))
+    creates = spark.createDataFrame(
+        [(n, s, 0, "t", None) for n, s, k in events if k == "c"],
+        "name string, seq bigint, item int, entityType string, ts timestamp_ntz")
+    deletes = spark.createDataFrame(
+        [(n, s, 0, None) for n, s, k in events if k == "d"],
+        "name string, seq bigint, item int, ts timestamp_ntz")
+    start = spark.createDataFrame([("hot", "t", None, None)],
+                                  "name string, entity_type string, created_at timestamp_ntz, "
+                                  "updated_at timestamp_ntz")
+    got = {(r.name, r.created_seq, r.deleted_seq)
+           for r in lifetimes(start, creates, deletes, partitions=37).collect()}
+    want, open_at = set(), {"hot": 0}
+    for name, seq, kind in events:
+        if kind == "c" and name not in open_at:
+            open_at[name] = seq
+        elif kind == "d" and name in open_at:
+            want.add((name, open_at.pop(name), seq))
+    want |= {(n, s, None) for n, s in open_at.items()}
+    assert got == want
