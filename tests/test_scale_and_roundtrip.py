@@ -119,3 +119,21 @@ def test_type_suggestion_held_out_accuracy(spark, sf001):
     hits = sum(1 for n, t in truth.items() if got.get(n) == t)
     majority = max(list(truth.values()).count(t) for t in set(truth.values()))
     assert hits > majority
+
+
+def test_json_lines_escaping(spark):
+    """Export text equals compact json.dumps output for awkward characters."""
+    import json
+
+    # Made-up texts for the test, with control characters, quotes and non-ASCII.
+    texts = ["tab\there", "nl\nx", "cr\rx", "bell\x07", "unit\x1f", "del\x7f", "ls ps ",
+             'quote"back\\slash/', "café ξσ 🧩", "", "lit\\u001F", "two\\\x1e"]
+    g = Graph.empty(spark)
+    ents = spark.createDataFrame([("e", "t", None, None)], g.entities.schema)
+    obs = spark.createDataFrame([("e", t, None, 0, i, 0) for i, t in enumerate(texts)],
+                                OBSERVATION_SCHEMA)
+    from factweave.sources.json_lines import export_lines
+    got = [r.json for r in export_lines(Graph(ents, obs, g.relations)).collect()]
+    want = json.dumps({"name": "e", "entityType": "t", "observations": texts},
+                      ensure_ascii=False, separators=(",", ":"))
+    assert got == [want]
