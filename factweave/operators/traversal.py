@@ -1,7 +1,7 @@
 """Graph traversal: bounded neighbourhoods and weakly connected components.
 
 Relations are taken as undirected edges between entity names. Both algorithms
-are iterations of joins and grouped minima; each round's result is checkpointed
+are iterations of joins and grouped minima; each round's result is written out
 to cut the lineage, so a long iteration neither re-plans from scratch nor
 recomputes earlier rounds after a lost executor.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.model import Graph
-from factweave.session import ensure_checkpoint_dir
+from factweave.session import ensure_checkpoint_dir, remove_own, write_through
 
 
 def undirected_edges(graph: Graph) -> DataFrame:
@@ -41,28 +41,49 @@ def neighbourhood(graph: Graph, seed: str, max_hops: int = 3) -> DataFrame:
     return reached
 
 
-def connected_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
-    """``(name, component, size)``: component = smallest name in it (binary order).
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: each node of ``edges(a, b)`` with the smallest node it reaches.
 
-    Min-label propagation: every round, each entity takes the smallest label
-    among itself and its neighbours. Neighbour minima are grouped aggregations,
-    so a hub entity's edges are pre-reduced map-side. Rounds stop when no label
-    changes.
+    Alternates two steps until the edges stop changing. The first links every
+    larger neighbour of a node to the node's smallest neighbour, the second links
+    the smaller neighbours to it. Each pass shortens paths by a factor, so the
+    number of rounds grows with the logarithm of the longest path. Both steps are a
+    grouped minimum (reduced map-side, so a hub costs no single task) and a join.
+    Nodes may be of any type with an order; rows with a null end are ignored.
     """
-    spark = graph.entities.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = undirected_edges(graph).checkpoint(eager=True)
-    labels = graph.entities.select("name", F.col("name").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.select(F.col("name").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("name")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offered, "name", "left")
-               .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
+    spark = edges.sparkSession
+    links = (edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+             .where("a is not null and b is not null and hi <> lo").distinct())
+    links, folder = write_through(links, "component-links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.min("lo").alias("m"))
+        large = (both.join(nearest, "hi").where(F.col("lo") > F.col("hi"))
+                 .select(F.col("lo").alias("hi"), F.least("hi", "m").alias("lo")).distinct())
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(lowest, "hi")
+                 .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+                         .alias("hi"), F.col("m").alias("lo")).distinct())
+        following, next_folder = write_through(small, "component-links")
+        now = following.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+                            ).first()
+        remove_own(spark, folder)
+        links, folder = following, next_folder
+        if now == state:
             break
-    sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("name", F.col("label").alias("component"), "size")
+        state = now
+    return (links.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
+            .unionByName(links.select(F.col("lo").alias("node"), F.col("lo").alias("label"))
+                         .distinct()))
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """``(name, component, size)``: component = smallest name in it (binary order)."""
+    r = graph.relations.select(F.col("from_name").alias("a"), F.col("to_name").alias("b"))
+    labels = smallest_reachable(r)
+    named = graph.entities.select("name").join(
+        labels.select(F.col("node").alias("name"), "label"), "name", "left").select(
+        "name", F.coalesce("label", "name").alias("component"))
+    sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return named.join(sizes, "component").select("name", "component", "size")
