@@ -101,6 +101,8 @@ class PassageIndex:
             item, band = key >> 42, key & ((1 << 42) - 1)
             for k in np.flatnonzero(shared >= self.bound[item]):
                 i, wide = int(item[k]), int(2 * self.budget[item[k]] + 1)
+                if i in best and best[i][0] == 0:
+                    continue
                 low = (2 * int(band[k]) - shift) * wide - (1 << 20)
                 hit = align(self.items[i][1], codes, low, low + 2 * wide - 1, int(self.budget[i]))
                 if hit and (i not in best or hit[0] < best[i][0]):
@@ -111,6 +113,11 @@ class PassageIndex:
 
 def align(passage: np.ndarray, codes: np.ndarray, low: int, high: int, budget: int):
     """``(edits, start, end)`` of the passage on diagonals low..high, or None beyond the budget."""
+    near = codes[max(0, low):high + len(passage)]
+    exact = near.tobytes().find(passage.tobytes())
+    if exact >= 0 and exact % codes.itemsize == 0:
+        start = max(0, low) + exact // codes.itemsize
+        return 0, start, start + len(passage)
     found = _last_row(passage, codes, low, high, budget)
     if found is None:
         return None
