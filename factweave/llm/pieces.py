@@ -18,8 +18,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,7 @@ CHUNK = 32_768
 SPACE = "▁"
 _LONG_WORD = 48
 _MEMO = 400_000
+_GROUP = 8_000_000
 START, END = (-1, 0), (0, -1)
 
 
@@ -98,20 +102,40 @@ class PieceModel:
             end -= len(last[end])
         return pieces[::-1]
 
-    def encode(self, normalised: str) -> list[int]:
-        """Piece ids of normalised text that begins and ends at piece edges."""
-        words = self.word.findall(normalised)
-        new = {w for w in words if w not in self.memo}
-        if new:
-            if len(self.memo) > _MEMO:
-                self.memo.clear()
-                new = set(words)
-            self._learn(new)
-        out: list[int] = []
-        for ids in map(self.memo.__getitem__, words):
-            out += ids
+    def encode(self, lines: list[str]) -> list[np.ndarray]:
+        """Piece ids of normalised texts, each of which begins and ends at piece edges."""
+        out: list[np.ndarray] = []
+        group, size = [], 0
+        for k, line in enumerate(lines):
+            group.append(self.word.findall(line))
+            size += len(line)
+            if size >= _GROUP or k == len(lines) - 1:
+                out += self._encode_words(group)
+                group, size = [], 0
         return out
 
+    def _encode_words(self, group: list[list[str]]) -> list[np.ndarray]:
+        # Words repeat a lot: number them, look each distinct one up once, and put the ids
+        # together by copying runs.
+        words = pa.array(chain.from_iterable(group), pa.string()).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = {w for w in distinct if w not in self.memo}
+        if len(self.memo) + len(new) > _MEMO:
+            self.memo.clear()
+            new = set(distinct)
+        self._learn(new)
+        runs = [self.memo[w] for w in distinct]
+        length = np.fromiter(map(len, runs), np.int64, len(runs))
+        ids = np.fromiter(chain.from_iterable(runs), np.int32, int(length.sum()))
+        start = np.cumsum(length) - length
+        at = words.indices.to_numpy()
+        ends = np.cumsum(length[at])
+        copied = ids[np.repeat(start[at] - ends + length[at], length[at]) + np.arange(
+            ends[-1] if len(ends) else 0)]
+        last_words = np.cumsum([len(own) for own in group])
+        edges = np.concatenate([[0], ends])[last_words]
+        return np.split(copied, edges[:-1])
+
     def _learn(self, words: set[str]) -> None:
         # The library puts a space before each text, so it can take words that begin with one.
         usual = [w for w in words if w[0] == SPACE and len(w) > 1 and SPACE not in w[1:]]
@@ -225,8 +249,8 @@ def _encode_giants(texts: DataFrame, model) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encoded(part: pd.Series, begin: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
         pieces = load_model(model.value)
-        return pd.Series([pieces.encode(text[a - at:b - at])
-                          for text, at, a, b in zip(part, begin, first, last)])
+        return pd.Series(pieces.encode([text[a - at:b - at]
+                                        for text, at, a, b in zip(part, begin, first, last)]))
 
     return (chunks.join(settled, ["key", "n"])
             .select("key", "n", encoded("part", "begin", "first", "last").alias("ids"))
@@ -250,7 +274,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         pieces = load_model(model.value)
-        return pd.Series([pieces.encode(pieces.normalise(t)) for t in texts])
+        return pd.Series(pieces.encode([pieces.normalise(t) for t in texts]))
 
     giants = texts.where(giant).withColumn("key", F.sha2("text", 256))
     ids = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model)

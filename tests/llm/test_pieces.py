@@ -30,7 +30,7 @@ def test_chunks_join_at_any_edge(library):
             for low, high in zip(edges, edges[1:]):
                 rows.append({((a, b), (c, d)) for a, b, c, d in model.transfer(line, low, high)})
             ends = [0, *pieces.settle(rows), len(line)]
-            ids = [i for a, b in zip(ends, ends[1:]) for i in model.encode(line[a:b])]
+            ids = [i for own in model.encode([line[a:b] for a, b in zip(ends, ends[1:])]) for i in own]
             assert ids == library.encode(line.removeprefix(pieces.SPACE).replace(pieces.SPACE, " "))
 
 
