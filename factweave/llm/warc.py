@@ -98,6 +98,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     stored = (keyed.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("digest", "first"))
+    copies = keyed.select("page_id", "digest").join(stored, "digest").distinct()
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     dictionary = _train(pages, total)
 
@@ -113,8 +114,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                                        None if pd.isna(first) or first == page else first))
                 for page, url, html, digest, first in batch.itertuples(index=False)]})
 
-    (keyed.join(stored, "digest", "left").select("page_id", "url", "html", "digest", "first")
-     .repartition(max(1, -(-total // ARCHIVE_BYTES)))
+    # The content moves once: dealt evenly over the archives, then met by the small links.
+    (keyed.repartition(max(1, -(-total // ARCHIVE_BYTES)), "page_id", "digest")
+     .join(copies, ["page_id", "digest"], "left")
+     .select("page_id", "url", "html", "digest", "first")
      .mapInPandas(compressed, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 
