@@ -51,7 +51,8 @@ def late_calls(calls: DataFrame, block_size: int = 1_000_000) -> DataFrame:
     wi = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     inner = c.withColumn("inner_max", F.max("ts").over(wi))
     prior = F.greatest("inner_max", "before_max")
-    lag_s = (F.unix_micros(F.to_timestamp(prior)) - F.unix_micros(F.to_timestamp("ts"))) / 1e6
+    # Times have no zone: their difference is taken as written, whatever the session's zone.
+    lag_s = (prior - F.col("ts")).cast("interval second").cast("decimal(20,6)")
     return (inner.join(F.broadcast(before), "block", "left")
             .where(prior.isNotNull() & (F.col("ts") < prior))
             .select("seq", "ts", lag_s.cast("double").alias("lag_seconds")))

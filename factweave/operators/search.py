@@ -52,8 +52,7 @@ def build_text_index(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     ``keys`` must identify one text, so that full-text terms never add up
     across texts. Texts without lexemes give no rows.
     """
-    return (df.select(*keys, F.explode(lexemes_col(F.col(column))).alias("lexeme"))
-            .dropDuplicates([*keys, "lexeme"]))
+    return df.select(*keys, F.explode(lexemes_col(F.col(column))).alias("lexeme"))
 
 
 def matched_names(graph: Graph, query: str) -> DataFrame:

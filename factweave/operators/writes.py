@@ -38,8 +38,9 @@ def _stamp(at, seq):
 
 
 def _first_per_pos(items: DataFrame) -> DataFrame:
-    """One row per ``pos``: repeated rows with the same pos are copies."""
-    return items.dropDuplicates(["pos"])
+    """One row per ``pos``: repeated rows with the same pos are copies; rows without one are not."""
+    return (items.where(F.col("pos").isNotNull()).dropDuplicates(["pos"])
+            .unionByName(items.where(F.col("pos").isNull())))
 
 
 def valid_entity_items(items: DataFrame) -> DataFrame:
@@ -50,6 +51,13 @@ def valid_entity_items(items: DataFrame) -> DataFrame:
         & F.forall("observations", lambda x: x.isNotNull()))
 
 
+def valid_append_items(items: DataFrame) -> DataFrame:
+    """Entity items that can add texts: a name and an array free of null texts."""
+    return _first_per_pos(items).where(
+        F.col("name").isNotNull() & F.col("observations").isNotNull()
+        & F.forall("observations", lambda x: x.isNotNull()))
+
+
 def entity_item_rejects(items: DataFrame) -> DataFrame:
     """``(pos, reason, ...item)`` for invalid entity items, first failing rule only."""
     reason = (F.when(F.col("name").isNull(), "null name")

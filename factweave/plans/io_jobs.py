@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave.model import TABLES, Graph
-from factweave.session import new_folder
+from factweave.session import new_folder, write_through
 from factweave.sources.graph_store import load_graph, save_graph
 from factweave.sources.json_lines import export_json
 from factweave.sources.store import dropped_rows, load_store
@@ -20,7 +20,7 @@ def import_store(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
     """
     g = load_store(spark, data_dir)
     folder = save_graph(g, new_folder(spark, "imported-graph"))
-    return load_graph(spark, folder), dropped_rows(spark, data_dir)
+    return load_graph(spark, folder), write_through(dropped_rows(spark, data_dir), "dropped-rows")[0]
 
 
 def import_graph_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave.operators import reads, search
+from factweave.session import write_through
 from factweave.sources.store import load_store
 from factweave.sources.tables import read_table
 
@@ -93,9 +94,9 @@ def match_fulltext(spark: SparkSession, data_dir: str,
 
 
 def build_text_index_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(id, lexeme)`` for every observation row."""
+    """``(id, lexeme)`` for every observation row, saved as a table and read back."""
     obs = read_table(spark, data_dir, "observations")
-    return search.build_text_index(obs, ["id"], "content")
+    return write_through(search.build_text_index(obs, ["id"], "content"), "text-index")[0]
 
 
 def build_text_index_names(spark: SparkSession, data_dir: str) -> DataFrame:

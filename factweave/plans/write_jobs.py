@@ -117,7 +117,7 @@ def resolve_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity load items naming existing entities, applied as appends in one call."""
     g = load_store(spark, data_dir)
-    items = (writes.valid_entity_items(_entity_items(spark, data_dir))
+    items = (writes.valid_append_items(_entity_items(spark, data_dir))
              .join(g.entities.select("name"), "name", "left_semi")
              .select("pos", F.col("name").alias("entityName"),
                      F.col("observations").alias("contents")))

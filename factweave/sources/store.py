@@ -58,7 +58,9 @@ class ImportReport:
 
 
 def dropped_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Rows per export that import drops for a null or unknown id."""
+    """Rows per export that import drops for a null or unknown id; none without exports."""
+    if not path_exists(spark, table_path(store_dir, "entities")):
+        return spark.createDataFrame([], "table_name string, n_dropped bigint")
     ents = read_table(spark, store_dir, "entities").select("id")
     obs = read_table(spark, store_dir, "observations")
     rels = read_table(spark, store_dir, "relations")

@@ -158,7 +158,7 @@ def test_append_and_delete_observations(spark, sf001, tables):
     want = {}
     for pos in sorted(items):
         r = items[pos]
-        if (r.name is None or r.entityType is None or r.observations is None
+        if (r.name is None or r.observations is None
                 or any(o is None for o in r.observations) or r.name not in m.types):
             continue
         have = list(m.obs[r.name])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -14,6 +15,7 @@ from factweave.operators import reads
 from factweave.operators.replay import replay
 from factweave.sources.store import load_store
 from factweave.sources.tables import read_table
+from factweave.plans import stream_jobs
 from factweave.streaming import jobs
 
 
@@ -107,8 +109,9 @@ def test_replay_small_log(spark):
 
 
 def test_stream_ingest_restart_equals_replay(spark, odd_dir):
-    """Calls split over several files and two stream runs give the replay result."""
-    calls = read_table(spark, odd_dir, "calls").orderBy("seq").collect()
+    """Calls in any order over several files and two stream runs give the replay result."""
+    ordered = read_table(spark, odd_dir, "calls").orderBy("seq").collect()
+    calls = random.Random(0).sample(ordered, len(ordered))
     src = tempfile.mkdtemp(prefix="calls-src-")
     base = tempfile.mkdtemp(prefix="ingest-")
     chunks = [calls[i * len(calls) // 4:(i + 1) * len(calls) // 4] for i in range(4)]
@@ -125,7 +128,7 @@ def test_stream_ingest_restart_equals_replay(spark, odd_dir):
     spark.createDataFrame(chunks[0], schema).coalesce(1).write.parquet(f"{src}/calls-9.parquet")
     stream = jobs.call_stream(spark, f"{src}/calls-*")
     jobs.run_to_end(jobs.ingest_graph(stream, f"{base}/snap", f"{base}/ck"))
-    m = _model_from(start, calls)
+    m = _model_from(start, ordered)
     assert _state(jobs.current_graph(spark, f"{base}/snap")) == _expected(m)
     index = {tuple(r) for r in jobs.current_index(spark, f"{base}/snap").collect()}
     fresh = {tuple(r) for r in jobs.observation_name_index(
@@ -133,6 +136,14 @@ def test_stream_ingest_restart_equals_replay(spark, odd_dir):
     assert index == fresh
 
 
+def test_streams_read_a_folder_of_part_files(spark, odd_dir):
+    data = tempfile.mkdtemp(prefix="calls-folder-")
+    calls = read_table(spark, odd_dir, "calls")
+    calls.repartition(5).write.parquet(f"{data}/calls.parquet")
+    got = stream_jobs.stream_tool_counts_hourly(spark, data).agg({"n_calls": "sum"}).first()[0]
+    assert got == calls.select("seq").distinct().count()
+
+
 def test_stream_counts_and_audit_once_per_seq(spark, odd_dir):
     from factweave.functions.calls import audit_calls
     calls = read_table(spark, odd_dir, "calls")
