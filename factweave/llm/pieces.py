@@ -34,8 +34,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 SPACE = "▁"
 _LONG_WORD = 48
-_MEMO = 400_000
-_GROUP = 8_000_000
+_MEMO = 150_000
+_GROUP = 2_000_000
 START, END = (-1, 0), (0, -1)
 
 
