@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from factweave.session import write_through
 BACKOFF = 0.4
 #: Pairs that occur less often in the corpus say nothing and fall back to single words.
 LEAST_PAIRS = 2
-#: Words in a block, and words of the corpus for each bucket of the count table.
-BLOCK_WORDS = 4_000_000
+#: Most words in a block, and words of the corpus for each bucket of the count table.
+BLOCK_WORDS = 2_000_000
 BUCKET_WORDS = 500_000
 #: Stands before the first word of each document in place of a word's hash. It is not 0, which
 #: would make the hash of a pair the hash of its second word.
@@ -70,13 +71,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes of equal rank side by side, which compress well if many are zero."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed numbers, their bytes of equal rank side by side, as many of those are zero."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def _unpack(data: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+def _unpack(data: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +91,9 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = batch.column(1)
         hashes = lists.flatten().to_numpy().view(np.uint64)
         ends = np.cumsum(lists.value_lengths().to_numpy())
-        for start in range(0, len(hashes), BLOCK_WORDS):
-            stop = min(start + BLOCK_WORDS, len(hashes))
+        n_blocks = -(-len(hashes) // BLOCK_WORDS)
+        cuts = [i * len(hashes) // n_blocks for i in range(n_blocks + 1)]
+        for start, stop in zip(cuts, cuts[1:]):
             first, last = np.searchsorted(ends, [start, stop - 1], "right")
             lengths = np.diff(np.minimum(ends[first:last + 1], stop), prepend=start)
             vocabulary, places = np.unique(hashes[max(start - 1, 0):stop], return_inverse=True)
@@ -118,8 +120,9 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     for batch in batches:
         for row in range(batch.num_rows):
-            block, vocabulary, places = (column[row].as_py() for column in batch.columns)
-            vocabulary, places = _unpack(vocabulary, np.uint64), _unpack(places, np.uint32)
+            block = batch.column(0)[row].as_py()
+            vocabulary = _unpack(batch.column(1)[row], np.uint64)
+            places = _unpack(batch.column(2)[row], np.uint32)
             singles = np.bincount(places[1:], minlength=len(vocabulary))
             for kind, (grams, n) in ((1, (vocabulary, singles)),
                                      (2, np.unique(_pairs(vocabulary, places), return_counts=True))):
@@ -136,8 +139,8 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
 
 def _count(asked: pa.Table) -> pa.Table:
     """Sum one bucket's counts over all blocks; answer each block in its own order."""
-    grams = [np.cumsum(_unpack(g.as_py(), np.uint64)) for g in asked["grams"]]
-    own = np.concatenate([_unpack(n.as_py(), np.uint32) for n in asked["n"]])
+    grams = [np.cumsum(_unpack(g, np.uint64)) for g in asked["grams"]]
+    own = np.concatenate([_unpack(n, np.uint32) for n in asked["n"]])
     _, places = np.unique(np.concatenate(grams), return_inverse=True)
     summed = np.bincount(places, weights=own).astype(np.uint64)[places]
     answers = np.split(summed, np.cumsum([len(g) for g in grams])[:-1])
@@ -148,10 +151,10 @@ def _count(asked: pa.Table) -> pa.Table:
 def _score(block: pa.Table, counts: pa.Table, total: int) -> pa.Table:
     """Words and summed log scores of each document, or part of one, in a block."""
     counts = counts.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-    n = {kind: np.concatenate([_unpack(c.as_py(), np.uint64) for k, c in zip(
+    n = {kind: np.concatenate([_unpack(c, np.uint64) for k, c in zip(
         counts["kind"].to_pylist(), counts["n"]) if k == kind]) for kind in (1, 2)}
-    vocabulary = _unpack(block["vocabulary"][0].as_py(), np.uint64)
-    places = _unpack(block["places"][0].as_py(), np.uint32)
+    vocabulary = _unpack(block["vocabulary"][0], np.uint64)
+    places = _unpack(block["places"][0], np.uint32)
     pair_n = n[2][np.unique(_pairs(vocabulary, places), return_inverse=True)[1]]
     is_word, is_first = vocabulary[places[1:]] != START, vocabulary[places[:-1]] == START
     log_n = np.log(np.maximum(n[1], 1))

@@ -54,10 +54,10 @@ def test_documents_cut_into_blocks(monkeypatch):
     parts, pairs = [], []
     for b in blocks:
         row = b.to_pylist()[0]
-        words = backoff._unpack(row["vocabulary"], np.uint64)[backoff._unpack(row["places"], np.uint32)]
+        words = backoff._unpack(b["vocabulary"][0], np.uint64)[backoff._unpack(b["places"][0], np.uint32)]
         pairs += zip(words[:-1].tolist(), words[1:].tolist())
         parts += zip(row["doc_ids"], row["lengths"])
     flat = [w for text in texts for w in text]
     assert pairs == list(zip([start, *flat], flat))
-    assert parts == [(7, 3), (7, 3), (None, 1), (9, 2), (9, 1)]
+    assert parts == [(7, 2), (7, 3), (7, 1), (None, 1), (9, 3)]
     assert [b["block"][0].as_py() for b in blocks] == [(5 << 32) + i for i in range(4)]
