@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -35,7 +36,7 @@ CHUNK = 32_768
 SPACE = "▁"
 _LONG_WORD = 48
 _MEMO = 150_000
-_GROUP = 2_000_000
+_GROUP = 1_000_000
 START, END = (-1, 0), (0, -1)
 
 
@@ -55,7 +56,7 @@ class PieceModel:
         breaks = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.word = re.compile(".+" if crossing else
                                f"{breaks or SPACE}+|{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+", re.DOTALL)
-        self.memo: dict[str, list[int]] = {}
+        self.memo: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def normalise(self, text: str) -> str:
@@ -102,17 +103,20 @@ class PieceModel:
             end -= len(last[end])
         return pieces[::-1]
 
-    def encode(self, lines: list[str]) -> list[np.ndarray]:
-        """Piece ids of normalised texts, each of which begins and ends at piece edges."""
+    def encode(self, lines: Iterable[str]) -> list[np.ndarray]:
+        """Piece ids of normalised texts, each of which begins and ends at piece edges.
+
+        Texts are taken one by one, so a generator keeps only one group's words in memory.
+        """
         out: list[np.ndarray] = []
         group, size = [], 0
-        for k, line in enumerate(lines):
+        for line in lines:
             group.append(self.word.findall(line))
             size += len(line)
-            if size >= _GROUP or k == len(lines) - 1:
+            if size >= _GROUP:
                 out += self._encode_words(group)
                 group, size = [], 0
-        return out
+        return out + self._encode_words(group) if group else out
 
     def _encode_words(self, group: list[list[str]]) -> list[np.ndarray]:
         # Words repeat a lot: number them, look each distinct one up once, and put the ids
@@ -125,8 +129,8 @@ class PieceModel:
             new = set(distinct)
         self._learn(new)
         runs = [self.memo[w] for w in distinct]
-        length = np.fromiter(map(len, runs), np.int64, len(runs))
-        ids = np.fromiter(chain.from_iterable(runs), np.int32, int(length.sum()))
+        length = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
+        ids = np.frombuffer(b"".join(runs), np.int32)
         start = np.cumsum(length) - length
         at = words.indices.to_numpy()
         ends = np.cumsum(length[at])
@@ -139,13 +143,14 @@ class PieceModel:
     def _learn(self, words: set[str]) -> None:
         # The library puts a space before each text, so it can take words that begin with one.
         usual = [w for w in words if w[0] == SPACE and len(w) > 1 and SPACE not in w[1:]]
-        self.memo.update(zip(usual, self.processor.encode([w[1:] for w in usual], num_threads=1)))
+        found = self.processor.encode([w[1:] for w in usual], num_threads=1)
+        self.memo.update((w, array("i", ids).tobytes()) for w, ids in zip(usual, found))
         for word in words.difference(usual):
             ids: list[int] = []
             for piece in self.split(word):
                 known = self.ids.get(piece)
                 ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-            self.memo[word] = ids
+            self.memo[word] = array("i", ids).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
@@ -249,8 +254,8 @@ def _encode_giants(texts: DataFrame, model) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encoded(part: pd.Series, begin: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
         pieces = load_model(model.value)
-        return pd.Series(pieces.encode([text[a - at:b - at]
-                                        for text, at, a, b in zip(part, begin, first, last)]))
+        return pd.Series(pieces.encode(text[a - at:b - at]
+                                       for text, at, a, b in zip(part, begin, first, last)))
 
     return (chunks.join(settled, ["key", "n"])
             .select("key", "n", encoded("part", "begin", "first", "last").alias("ids"))
@@ -274,7 +279,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         pieces = load_model(model.value)
-        return pd.Series(pieces.encode([pieces.normalise(t) for t in texts]))
+        return pd.Series(pieces.encode(pieces.normalise(t) for t in texts))
 
     giants = texts.where(giant).withColumn("key", F.sha2("text", 256))
     ids = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model)
