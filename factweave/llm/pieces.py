@@ -24,9 +24,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from factweave.llm.corpus import read_corpus, whole_text
 from factweave.session import write_through
@@ -38,6 +40,8 @@ _LONG_WORD = 48
 _MEMO = 150_000
 _GROUP = 1_000_000
 START, END = (-1, 0), (0, -1)
+CHUNK_FIELDS = pa.schema([("key", pa.string()), ("n", pa.int32()), ("begin", pa.int64()),
+                          ("low", pa.int64()), ("high", pa.int64()), ("part", pa.string())])
 
 
 class PieceModel:
@@ -104,23 +108,10 @@ class PieceModel:
         return pieces[::-1]
 
     def encode(self, lines: Iterable[str]) -> list[np.ndarray]:
-        """Piece ids of normalised texts, each of which begins and ends at piece edges.
-
-        Texts are taken one by one, so a generator keeps only one group's words in memory.
-        """
-        out: list[np.ndarray] = []
-        group, size = [], 0
-        for line in lines:
-            group.append(self.word.findall(line))
-            size += len(line)
-            if size >= _GROUP:
-                out += self._encode_words(group)
-                group, size = [], 0
-        return out + self._encode_words(group) if group else out
-
-    def _encode_words(self, group: list[list[str]]) -> list[np.ndarray]:
+        """Piece ids of normalised texts, each of which begins and ends at piece edges."""
         # Words repeat a lot: number them, look each distinct one up once, and put the ids
         # together by copying runs.
+        group = [self.word.findall(line) for line in lines]
         words = pa.array(chain.from_iterable(group), pa.string()).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = {w for w in distinct if w not in self.memo}
@@ -214,21 +205,48 @@ def settle(matrices: list[set]) -> list[int]:
     return ends[::-1]
 
 
+def _encode_column(texts: DataFrame, model, normalised: bool = False) -> DataFrame:
+    """``texts`` with ``ids`` in place of the last column, which holds the text.
+
+    Batches are taken and given back in slices of about ``_GROUP`` characters, so a task's
+    memory does not depend on how long the texts of a batch are together.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_model(model.value)
+        for batch in batches:
+            lines = batch.column(batch.num_columns - 1)
+            if not len(lines):
+                continue
+            group = np.cumsum(pc.utf8_length(lines).to_numpy(zero_copy_only=False)) // _GROUP
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(lines)]
+            for low, high in zip(cuts, cuts[1:]):
+                own = (line.as_py() for line in lines[low:high])
+                ids = pieces.encode(own if normalised else map(pieces.normalise, own))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*(column[low:high] for column in batch.columns[:-1]),
+                     pa.ListArray.from_arrays(ends, np.concatenate(ids))], [*names, "ids"])
+
+    *kept, _ = texts.schema.fields
+    names = [field.name for field in kept]
+    return texts.mapInArrow(encoded, StructType(kept).add("ids", ArrayType(IntegerType())))
+
+
 def _encode_giants(texts: DataFrame, model) -> DataFrame:
     """``(key, ids)`` of distinct giant ``texts(key, text)``, chunk by chunk."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model.value)
         halo = pieces.longest
-        for batch in batches:
-            for key, text in batch.itertuples(index=False):
-                line = pieces.normalise(text)
-                edges = [*range(0, len(line) - CHUNK // 2, CHUNK), len(line)]
-                for n, (low, high) in enumerate(zip(edges, edges[1:])):
-                    begin = max(0, low - halo)
-                    yield pd.DataFrame({"key": [key], "n": [n], "begin": [begin], "low": [low],
-                                        "high": [high], "part": [line[begin:high + halo]]})
-
-    chunks, _ = write_through(texts.mapInPandas(
+        for key, text in (row for batch in batches for row in zip(*batch.columns)):
+            line = pieces.normalise(text.as_py())
+            edges = [*range(0, len(line) - CHUNK // 2, CHUNK), len(line)]
+            for n, (low, high) in enumerate(zip(edges, edges[1:])):
+                begin = max(0, low - halo)
+                yield pa.RecordBatch.from_pylist([{
+                    "key": key.as_py(), "n": n, "begin": begin, "low": low, "high": high,
+                    "part": line[begin:high + halo]}], CHUNK_FIELDS)
+
+    chunks, _ = write_through(texts.mapInArrow(
         cut, "key string, n int, begin long, low long, high long, part string"
     ).repartition("key", "n"), "piece-chunks")
 
@@ -251,14 +269,10 @@ def _encode_giants(texts: DataFrame, model) -> DataFrame:
                              .alias("matrix"))
                .groupBy("key").applyInPandas(edges, "key string, n int, first long, last long"))
 
-    @F.pandas_udf("array<int>")
-    def encoded(part: pd.Series, begin: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-        pieces = load_model(model.value)
-        return pd.Series(pieces.encode(text[a - at:b - at]
-                                       for text, at, a, b in zip(part, begin, first, last)))
-
-    return (chunks.join(settled, ["key", "n"])
-            .select("key", "n", encoded("part", "begin", "first", "last").alias("ids"))
+    line = F.substring("part", (F.col("first") - F.col("begin") + 1).cast("int"),
+                       (F.col("last") - F.col("first")).cast("int"))
+    parts = chunks.join(settled, ["key", "n"]).select("key", "n", line.alias("line"))
+    return (_encode_column(parts, model, normalised=True)
             .groupBy("key").agg(F.flatten(F.transform(
                 F.sort_array(F.collect_list(F.struct("n", "ids"))), lambda c: c["ids"])).alias("ids")))
 
@@ -276,14 +290,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     texts = docs.select("doc_id", whole_text().alias("text"))
     giant = F.length("text") > CHUNK
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        pieces = load_model(model.value)
-        return pd.Series(pieces.encode(pieces.normalise(t) for t in texts))
-
     giants = texts.where(giant).withColumn("key", F.sha2("text", 256))
     ids = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model)
-    return (texts.where(~giant).select("doc_id", encoded("text").alias("ids"))
+    return (_encode_column(texts.where(~giant), model)
             .unionByName(giants.select("doc_id", "key").join(ids, "key").select("doc_id", "ids")))
 
 
