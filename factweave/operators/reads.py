@@ -26,6 +26,11 @@ def _name_frame(graph: Graph, names: Iterable[str] | DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "name string")
 
 
+def in_reply_order(entities: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entities by name and relations by endpoints and type, as the service replies."""
+    return entities.orderBy("name"), relations.orderBy("from", "to", "relationType")
+
+
 def nest_observations(graph: Graph, entities: DataFrame | None = None) -> DataFrame:
     """Entity rows ``(name, entityType, observations)`` with ordered arrays.
 
@@ -66,10 +71,7 @@ def read_graph(graph: Graph, ordered: bool = False) -> tuple[DataFrame, DataFram
     """
     ents = nest_observations(graph)
     rels = relation_items(graph.relations)
-    if ordered:
-        ents = ents.orderBy("name")
-        rels = rels.orderBy("from", "to", "relationType")
-    return ents, rels
+    return in_reply_order(ents, rels) if ordered else (ents, rels)
 
 
 def lookup_entities(graph: Graph, names: Iterable[str] | DataFrame) -> DataFrame:
@@ -92,16 +94,24 @@ def induced_relations(graph: Graph, names: Iterable[str] | DataFrame) -> DataFra
     return rels.where(F.col("from_name").isin(wanted) & F.col("to_name").isin(wanted))
 
 
-def open_nodes(graph: Graph, names: Iterable[str] | DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The named entities that exist, with observations, and the relations among them."""
+def open_nodes(graph: Graph, names: Iterable[str] | DataFrame, ordered: bool = False
+               ) -> tuple[DataFrame, DataFrame]:
+    """The named entities that exist, with observations, and the relations among them.
+
+    A list of names is also a filter on observations and relations, so a saved graph's
+    files, which are sorted by name, are skipped where they hold none of them.
+    """
     if isinstance(names, DataFrame):
         chosen = graph.entities.join(_name_frame(graph, names), "name", "left_semi")
     else:
         wanted = list(dict.fromkeys(names))
         chosen = graph.entities.where(F.col("name").isin(wanted))
+        graph = Graph(graph.entities,
+                      graph.observations.where(F.col("entity_name").isin(wanted)),
+                      induced_relations(graph, wanted))
     ents = nest_observations(graph, chosen)
     rels = relation_items(induced_relations(graph, chosen.select("name")))
-    return ents, rels
+    return in_reply_order(ents, rels) if ordered else (ents, rels)
 
 
 def entity_observations(graph: Graph, names: Iterable[str] | DataFrame,

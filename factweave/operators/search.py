@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from factweave.functions.pattern import like_pattern, like_pattern_col, literal_col
 from factweave.functions.text import fulltext_prefilter, lexemes_col, lexemes_of
 from factweave.model import Graph
-from factweave.operators.reads import induced_relations, nest_observations, relation_items
+from factweave.operators.reads import (in_reply_order, induced_relations, nest_observations,
+                                       relation_items)
 from factweave.session import ensure_checkpoint_dir
 
 
@@ -72,13 +73,16 @@ def matched_names(graph: Graph, query: str) -> DataFrame:
     return hits.distinct()
 
 
-def search_nodes(graph: Graph, query: str) -> tuple[DataFrame, DataFrame]:
-    """Entities matching ``query`` with all their observations, and relations among them."""
+def search_nodes(graph: Graph, query: str, ordered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Entities matching ``query`` with all their observations, and relations among them.
+
+    ``ordered`` sorts both as the service replies.
+    """
     names = matched_names(graph, query)
     chosen = graph.entities.join(names, "name", "left_semi")
     ents = nest_observations(graph, chosen)
     rels = relation_items(induced_relations(graph, names))
-    return ents, rels
+    return in_reply_order(ents, rels) if ordered else (ents, rels)
 
 
 def _query_table(queries: DataFrame) -> DataFrame:

@@ -75,6 +75,14 @@ def valid_relation_items(items: DataFrame) -> DataFrame:
         & F.col("relationType").isNotNull())
 
 
+def relation_item_rejects(items: DataFrame) -> DataFrame:
+    """``(reason, ...item)`` for invalid relation items, first failing rule only."""
+    reason = (F.when(F.col("from").isNull(), "null from").when(F.col("to").isNull(), "null to")
+              .when(F.col("relationType").isNull(), "null type"))
+    return (_first_per_pos(items).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull()))
+
+
 def create_entities(graph: Graph, items: DataFrame, at=None, seq=None
                     ) -> tuple[Graph, DataFrame]:
     """Insert items whose name is new; return the new graph and the accepted items.

@@ -42,15 +42,20 @@ def _relation_items(spark, data_dir):
     return read_items(spark, f"{data_dir}/relation_import.parquet", "relation_import")
 
 
+def load_time(graph: Graph):
+    """The newest insert time of the store: loaded rows carry it, so a rerun writes the same."""
+    return graph.entities.agg(F.max("created_at")).first()[0]
+
+
 def import_entities(spark: SparkSession, data_dir: str, graph: Graph | None = None,
-                    quarantine: bool = False):
+                    quarantine: bool = False, at=None):
     """Apply the entity load to the store graph; returns (graph, accepted, rejects)."""
     g = load_store(spark, data_dir) if graph is None else graph
     items = _entity_items(spark, data_dir)
     rejects = writes.entity_item_rejects(items)
     if quarantine:
         rejects.write.mode("errorifexists").parquet(new_folder(spark, "entity-import-rejects"))
-    g2, accepted = writes.create_entities(g, items, seq=0)
+    g2, accepted = writes.create_entities(g, items, at=at, seq=0)
     return g2, accepted, rejects
 
 
@@ -78,14 +83,23 @@ def bulk_import_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_observations(saved)
 
 
-def import_relations(spark: SparkSession, data_dir: str, graph: Graph | None = None):
-    """Entity load then relation load; returns (graph, inserted, skipped)."""
-    g2, _, _ = import_entities(spark, data_dir, graph)
+def import_relations(spark: SparkSession, data_dir: str, graph: Graph | None = None,
+                     quarantine: bool = False, at=None):
+    """Entity load then relation load; returns (graph, inserted, skipped).
+
+    ``quarantine`` writes the invalid items of both loads, and the valid relation items
+    skipped for a missing endpoint, to new folders.
+    """
+    g2, _, _ = import_entities(spark, data_dir, graph, quarantine, at)
     items = _relation_items(spark, data_dir)
     valid = writes.valid_relation_items(items)
     skipped = (writes.resolve_relations(g2, valid)
                .where(~F.col("from_found") | ~F.col("to_found")))
-    g3, inserted = writes.create_relations(g2, items)
+    if quarantine:
+        writes.relation_item_rejects(items).write.mode("errorifexists").parquet(
+            new_folder(spark, "relation-import-rejects"))
+        skipped.write.mode("errorifexists").parquet(new_folder(spark, "relation-import-skipped"))
+    g3, inserted = writes.create_relations(g2, items, at=at)
     return g3, inserted, skipped
 
 
@@ -101,8 +115,11 @@ def skipped_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_import_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Graph relations after both loads, saved to and read back from a new folder."""
-    g3, _, _ = import_relations(spark, data_dir)
+    """Graph relations after both loads, saved to and read back from a new folder.
+
+    Invalid and skipped items are reported in folders of their own.
+    """
+    g3, _, _ = import_relations(spark, data_dir, quarantine=True)
     saved = load_graph(spark, save_graph(g3, new_folder(spark, "graph-after-relation-load")))
     return relation_items(saved.relations)
 
@@ -195,7 +212,8 @@ def delete_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store exports, then both loads, then the call log; audit, save, and count rows.
 
-    Writes the audit report of the inputs and the final graph to new folders.
+    Writes the audit report of the inputs, their invalid and skipped items, and the final
+    graph to new folders.
     Every intermediate result is a written table, so a rerun after a failure
     recomputes from the inputs and yields the same contents.
     """
@@ -207,7 +225,7 @@ def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
                 read_table(spark, data_dir, "observations"),
                 read_table(spark, data_dir, "relations")).write.mode("errorifexists").parquet(
         new_folder(spark, "audit-graph"))
-    g3, _, _ = import_relations(spark, data_dir, store)
+    g3, _, _ = import_relations(spark, data_dir, store, quarantine=True, at=load_time(store))
     loaded = load_graph(spark, save_graph(g3, new_folder(spark, "graph-after-loads")))
     log = validated_log(read_table(spark, data_dir, "calls"))
     log.where(F.col("error").isNotNull()).write.mode("errorifexists").parquet(
