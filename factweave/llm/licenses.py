@@ -2,16 +2,19 @@
 
 Texts become words in lower case and five-word shingles. For each length of notice, the
 text is cut into blocks of that length and windows of two blocks, so that an occurrence
-always lies inside one window and makes up at least half of it. A window proposes each
-notice with which it shares the minimum of any of ``HASHES`` hash functions (bands of one
-row): an occurrence with containment 0.8 is missed with a chance of 0.6 ** 16 = 0.0003 at
-most. Proposals count only if the window holds enough of the notice's own shingles.
+always lies inside one window and makes up at least half of it. Notices of up to
+``EXACT_SHINGLES`` shingles are looked up by each of these, so none is missed. For longer
+ones, such as whole license texts, a window proposes each notice with which it shares the
+minimum of any of ``HASHES`` hash functions (bands of one row): an occurrence with
+containment 0.8 is missed with a chance of 0.6 ** 16 = 0.0003 at most. Proposals count
+only if the window holds enough of the notice's own shingles.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -24,9 +27,32 @@ from factweave.llm.corpus import read_corpus, whole_text
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 HASHES = 16
+EXACT_SHINGLES = 64
 _WORD = re.compile(r"[^\W_]+")
 _P = np.uint64(0x9E3779B97F4A7C15)
 
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The long and short notices of all Creative Commons licenses with attribution."""
+    terms = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+             ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+             ("BY-ND", "Attribution-NoDerivs"),
+             ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs")]
+    versions = [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"),
+                ("2.0", "Generic"), ("1.0", "Generic")]
+    for (code, name), (version, scope) in product(terms, versions):
+        spdx = f"CC-{code}-{version}"
+        yield spdx, (f"This work is licensed under a Creative Commons {name} {version} {scope} "
+                     "License.")
+        for verb in ("Licensed", "Released"):
+            yield spdx, f"{verb} under CC {code} {version}."
+            for article in ("a", "the"):
+                yield spdx, f"{verb} under {article} CC {code} {version} license."
+                yield spdx, f"{verb} under {article} Creative Commons {name} {version} License."
+
+
 #: Notices by which works state their license, with the SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -42,9 +68,7 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."),
+    *_creative_commons(),
 ]
 
 
@@ -71,29 +95,55 @@ class NoticeIndex:
         self.own = [np.unique(shingles(_WORD.findall(text.lower()))) for _, text in notices]
         if not all(map(len, self.own)):
             raise ValueError("a license notice needs at least five words")
-        self.by_length: dict[int, list[int]] = {}
+        self.by_length: dict[int, list[int]] = {}  # the notices that MinHash proposes
+        self.owners: dict[int, list[int]] = {}  # the others, by each of their shingles
         for i, h in enumerate(self.own):
-            self.by_length.setdefault(len(h), []).append(i)
-        self.least = [_variants(h).min(axis=1) for h in self.own]
-
-    def find(self, text: str) -> list[tuple[str, int, int, float]]:
-        """``(license, start, end, containment)`` of each notice in a text, in code points."""
-        h = shingles(_WORD.findall(text.lower()))
-        if not len(h):
-            return []
-        values, spans = _variants(h), []
+            if len(h) > EXACT_SHINGLES:
+                self.by_length.setdefault(len(h), []).append(i)
+            else:
+                for shingle in h.tolist():
+                    self.owners.setdefault(shingle, []).append(i)
+        self.owned = np.array(sorted(self.owners), np.uint64)
+        self.least = {i: _variants(self.own[i]).min(axis=1)
+                      for notices in self.by_length.values() for i in notices}
+
+    def _looked_up(self, h: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(notice, window)`` wherever a short notice may have enough shingles."""
+        if not len(self.owned):
+            return
+        at = np.flatnonzero(self.owned[np.searchsorted(self.owned, h) % len(self.owned)] == h)
+        for i in sorted({i for shingle in set(h[at].tolist()) for i in self.owners[shingle]}):
+            length, places = len(self.own[i]), at[np.isin(h[at], self.own[i])]
+            if len(places) >= LEAST_CONTAINMENT * length:
+                last = np.unique(places // length)
+                for w in np.union1d(last, np.maximum(last - 1, 0)):
+                    yield i, int(w)
+
+    def _proposed(self, h: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(notice, window)`` wherever a window shares a minimum with a long notice."""
+        values = _variants(h) if self.by_length else None
         for length, notices in self.by_length.items():
             blocks = np.minimum.reduceat(values, np.arange(0, len(h), length), axis=1)
             windows = blocks.copy()
             windows[:, :-1] = np.minimum(blocks[:, :-1], blocks[:, 1:])
             for i in notices:
                 for w in np.flatnonzero((windows == self.least[i][:, None]).any(axis=0)):
-                    begin = int(w) * length
-                    held = np.isin(h[begin:begin + 2 * length], self.own[i])
-                    share = len(np.unique(h[begin:begin + 2 * length][held])) / length
-                    if share >= LEAST_CONTAINMENT:
-                        at = np.flatnonzero(held) + begin
-                        spans.append((i, int(at[0]), int(at[-1]) + SHINGLE_WORDS, share))
+                    yield i, int(w)
+
+    def find(self, text: str) -> list[tuple[str, int, int, float]]:
+        """``(license, start, end, containment)`` of each notice in a text, in code points."""
+        h = shingles(_WORD.findall(text.lower()))
+        if not len(h):
+            return []
+        spans = []
+        for i, w in chain(self._looked_up(h), self._proposed(h)):
+            length = len(self.own[i])
+            begin = w * length
+            held = np.isin(h[begin:begin + 2 * length], self.own[i])
+            share = len(np.unique(h[begin:begin + 2 * length][held])) / length
+            if share >= LEAST_CONTAINMENT:
+                at = np.flatnonzero(held) + begin
+                spans.append((i, int(at[0]), int(at[-1]) + SHINGLE_WORDS, share))
         return self._placed(text, spans) if spans else []
 
     def _placed(self, text: str, spans: list) -> list[tuple[str, int, int, float]]:

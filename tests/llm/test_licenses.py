@@ -9,14 +9,20 @@ import re
 from factweave.llm import licenses
 
 
-def brute(text: str) -> set[str]:
-    def grams(s):
-        w = re.findall(r"[^\W_]+", s.lower())
-        return [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+def grams(s: str) -> list[tuple]:
+    w = re.findall(r"[^\W_]+", s.lower())
+    return [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+
+
+OWN = [(name, set(grams(notice))) for name, notice in licenses.NOTICES]
 
+
+def brute(text: str) -> set[str]:
     have, found = grams(text), set()
-    for name, notice in licenses.NOTICES:
-        own = set(grams(notice))
+    every = set(have)
+    for name, own in OWN:
+        if len(own & every) < 0.8 * len(own):
+            continue
         for at in range(len(have)):
             if len(own.intersection(have[at:at + len(own)])) >= 0.8 * len(own):
                 found.add(name)
@@ -50,3 +56,27 @@ def test_odd_rows(spark):
     got = sorted(tuple(r)[:3] for r in licenses.find_licenses(docs).collect())
     assert got == [(3, "MIT", 0), (3, "MIT", 0), (4, "MIT", 200_000)]
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_license_lines_of_documents(spark, sf001):
+    """Each line that says under which license a document stands is reported."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    got = {(r.doc_id, r.start) for r in licenses.find_licenses(docs).collect()}
+    line = re.compile(r"(?:This work is licensed|Licensed|Released) under (?:the|a|CC)\b")
+    want = {(r.doc_id, m.start()) for r in docs.collect() for m in line.finditer(r.text or "")}
+    assert want and want <= got
+
+
+def test_creative_commons_licenses_are_told_apart():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for text, name in [
+            ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+            ("This photo is licensed under a CC BY-NC-SA 2.5 license", "CC-BY-NC-SA-2.5"),
+            ("Released under the Creative Commons Attribution-NoDerivs 3.0 Unported License",
+             "CC-BY-ND-3.0"),
+            ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+             "International License", "CC-BY-NC-ND-4.0")]:
+        assert [h[0] for h in index.find(text)] == [name]
+    for name, notice in licenses.NOTICES:
+        if name.startswith("CC-"):
+            assert [h[0] for h in index.find(notice)] == [name]
