@@ -6,7 +6,7 @@ always lies inside one window and makes up at least half of it. Notices of up to
 ``EXACT_SHINGLES`` shingles are looked up by each of these, so none is missed. For longer
 ones, such as whole license texts, a window proposes each notice with which it shares the
 minimum of any of ``HASHES`` hash functions (bands of one row): an occurrence with
-containment 0.8 is missed with a chance of 0.6 ** 16 = 0.0003 at most. Proposals count
+containment 0.8 is missed with a chance of 0.64 ** 20 = 0.00013 at most. Proposals count
 only if the window holds enough of the notice's own shingles.
 """
 
@@ -26,10 +26,11 @@ from factweave.llm.corpus import read_corpus, whole_text
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
-HASHES = 16
+HASHES = 20
 EXACT_SHINGLES = 64
 _WORD = re.compile(r"[^\W_]+")
 _P = np.uint64(0x9E3779B97F4A7C15)
+_MIX = [(np.uint64(30), np.uint64(0xBF58476D1CE4E5B9)), (np.uint64(27), np.uint64(0x94D049BB133111EB))]
 
 
 def _creative_commons() -> Iterator[tuple[str, str]]:
@@ -85,8 +86,10 @@ def shingles(words: list[str]) -> np.ndarray:
 
 def _variants(h: np.ndarray) -> np.ndarray:
     """The values of all hash functions for each shingle, one row per function."""
-    odd = (np.arange(1, HASHES + 1, dtype=np.uint64) * _P) | np.uint64(1)
-    return h[None, :] * odd[:, None]
+    mixed = h[None, :] ^ (np.arange(1, HASHES + 1, dtype=np.uint64) * _P)[:, None]
+    for shift, factor in _MIX:
+        mixed = (mixed ^ (mixed >> shift)) * factor
+    return mixed ^ (mixed >> np.uint64(31))
 
 
 class NoticeIndex:

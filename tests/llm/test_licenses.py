@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+
 from factweave.llm import licenses
 
 
@@ -80,3 +82,25 @@ def test_creative_commons_licenses_are_told_apart():
     for name, notice in licenses.NOTICES:
         if name.startswith("CC-"):
             assert [h[0] for h in index.find(notice)] == [name]
+
+
+def test_long_notices_with_changed_words():
+    """Whole license texts are found by independent hash functions, also when edited."""
+    rng = random.Random(5)
+    missed = 0
+    for _ in range(20):
+        notices = [(str(i), " ".join(f"w{rng.randrange(10**6)}" for _ in range(104)))
+                   for i in range(50)]
+        index = licenses.NoticeIndex(notices)
+        for name, notice in notices:
+            words = notice.split()
+            for at in (20, 50, 80):
+                words[at] = "changed"
+            text = " ".join([*(f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(200))), *words,
+                             *(f"v{rng.randrange(10**6)}" for _ in range(200))])
+            missed += name not in {h[0] for h in index.find(text)}
+    assert missed <= 2
+    values = licenses._variants(licenses.shingles([f"w{i}" for i in range(20_004)]))
+    lows = values < 2 ** 60
+    both = (lows[:, None, :] & lows[None, :, :]).mean(axis=2)
+    assert abs(both[~np.eye(len(values), dtype=bool)] - 1 / 256).max() < 0.003
