@@ -7,7 +7,8 @@ text. Spans count code points, with an exclusive end.
 
 * ``email``, ``ip``, ``card`` and ``phone`` are the leftmost matches that do not overlap
   within their kind; a match that fails its check is dropped and not retried.
-* ``account``: the value behind a cue such as ``password=`` or ``IBAN:``.
+* ``account``: the value behind a cue such as ``password=`` or ``"api_key":``, with or without
+  quotes. Behind ``IBAN`` also a number printed in groups, if its length and checksum fit.
 * ``address``: a web address that holds a user name.
 """
 
@@ -27,7 +28,7 @@ from factweave.llm.corpus import read_corpus, whole_text
 KINDS = ("email", "ip", "card", "phone", "account", "address")
 BASE_KINDS = KINDS[:4]
 CUES = ("password", "passwd", "pwd", "passcode", "secret", "api_key", "apikey", "access_token",
-        "iban", "account", "account number", "ssn", "passport", "username", "user id")
+        "token", "iban", "account", "account number", "ssn", "passport", "username", "user id")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -35,7 +36,15 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_VALUE = re.compile(r"\s?[=:#]\s?([A-Za-z0-9][A-Za-z0-9_+/.-]{4,}[A-Za-z0-9])")
+_QUOTED = re.compile(r"""["']?\s?[=:#]\s?(["'])([^\s"']{6,}+)\1""")
+_VALUE = re.compile(r"""["']?\s?[=:#]\s?["']?([A-Za-z0-9][A-Za-z0-9_+/.-]{4,}[A-Za-z0-9])""")
+_IBAN = re.compile(r"""["']?\s?[=:#]?\s?["']?([A-Za-z]{2}[0-9]{2}(?:[\x20\xa0-]?[A-Za-z0-9]){11,29})""")
+#: How many letters and digits a bank account number has in each country.
+_IBAN_LENGTHS = {line[i:i + 2]: int(line[:2]) for line in (
+    "15NO", "16BE", "18DKFIFOFKGLNLSD", "19MKSI", "20ATBAEEKZLTLUMNXK", "21CHHRLILV",
+    "22BGBHCRDEGBGEIEMERSVA", "23AEGIILIQOMSOTL", "24ADCZESMDPKROSASESKTNVG", "25LYPTST",
+    "26ISTR", "27BIDJFRGRITMCMRSM", "28ALAZBYCYDOGTHNHULBNIPLSV", "29BREGPSQAUA", "30JOKWMUYE",
+    "31MTSC", "32LC", "33RU") for i in range(2, len(line), 2)}
 _USER_URL = re.compile(r"://[^\s/@?#]+@[^\s/?#]+[^\s]*")
 
 
@@ -62,6 +71,27 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _bank_account(text: str, at: int) -> tuple[int, int] | None:
+    """The span of a valid IBAN, also in groups, that follows directly at ``at``."""
+    if not (m := _IBAN.match(text, at)):
+        return None
+    places = [i for i in range(*m.span(1)) if text[i].isalnum()]
+    size = _IBAN_LENGTHS.get(m[1][:2].upper(), 99)
+    if len(places) < size or text[places[size - 1] + 1:places[size - 1] + 2].isalnum():
+        return None
+    number = [text[i] for i in places[:size]]
+    value = int("".join(str(int(c, 36)) for c in number[4:] + number[:4]))
+    return (places[0], places[size - 1] + 1) if value % 97 == 1 else None
+
+
+def _value(text: str, at: int) -> tuple[int, int] | None:
+    """The span of the value, with a digit in it, that a separator at ``at`` assigns."""
+    for pattern in (_QUOTED, _VALUE):
+        if (m := pattern.match(text, at)) and any(c.isdigit() for c in m[m.lastindex]):
+            return m.span(m.lastindex)
+    return None
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """Every span ``(kind, start, end)`` of a text, by kind as in ``KINDS``, then start."""
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
@@ -102,10 +132,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 found["address"].append((start, m.end()))
                 done["address"] = m.end()
         elif at >= done["account"] and not text[at - 1:at].isalnum():
-            m = _VALUE.match(text, end + 1)
-            if m and any(c.isdigit() for c in m[1]):
-                found["account"].append(m.span(1))
-                done["account"] = m.end()
+            span = text[at:end + 1].lower() == "iban" and _bank_account(text, end + 1)
+            if span := span or _value(text, end + 1):
+                found["account"].append(span)
+                done["account"] = span[1]
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 

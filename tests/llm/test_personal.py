@@ -48,8 +48,31 @@ def test_known_items_are_masked():
                                    "password=[ACCOUNT] see [ADDRESS] and http://example.com/")
 
 
+def test_secrets_and_bank_accounts():
+    # All made up for the test: no real secrets; the bank accounts are the usual examples.
+    for text, secret in [
+            ('token = "04db17aa90"', "04db17aa90"), ('password = "hunter22"', "hunter22"),
+            ('{"api_key": "abc123"}', "abc123"), ("'secret': 'p@ss!w0rd'", "p@ss!w0rd"),
+            ("access_token=ab12cd34", "ab12cd34"), ('token = "ab12cd34 left open', "ab12cd34"),
+            ("IBAN: GB82 WEST 1234 5698 7654 32 is mine", "GB82 WEST 1234 5698 7654 32"),
+            ("IBAN DE89 3704 0044 0532 0130 00.", "DE89 3704 0044 0532 0130 00"),
+            ('"iban": "DE89370400440532013000"', "DE89370400440532013000")]:
+        assert [text[a:b] for k, a, b in personal.find_spans(text) if k == "account"] == [secret]
+        assert personal.mask(text) == text.replace(secret, "[ACCOUNT]")
+    for text in ("IBAN DE88 3704 0044 0532 0130 00", "tokens 1234567", 'token = "word"'):
+        assert not [s for s in personal.find_spans(text) if s[0] == "account"]
+
+
+def test_secrets_of_documents(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    secrets = [(r.text, m.span(1)) for r in docs.collect()
+               for m in re.finditer(r'\btoken = "([0-9a-f]+)"', r.text or "")]
+    assert secrets and all(("account", *span) in personal.find_spans(text) for text, span in secrets)
+
+
 def test_long_texts_take_linear_time():
-    for text in ("1" * 300_000, "1." * 150_000, "a@" * 150_000, "+1 " * 100_000, "a" * 300_000 + "@b.c"):
+    for text in ("1" * 300_000, "1." * 150_000, "a@" * 150_000, "+1 " * 100_000, "a" * 300_000 + "@b.c",
+                 "token='" * 50_000, "token=" * 50_000, "iban " * 60_000):
         personal.find_spans(text)
 
 
