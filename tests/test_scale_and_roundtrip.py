@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -104,6 +105,32 @@ def test_near_duplicates_are_similar(spark, sf001):
                        for o in members if o != m)
 
 
+def test_near_duplicates_are_all_grouped(spark):
+    """Groups equal those of comparing all pairs, also where a bucket's smallest text is unlike."""
+    rng = random.Random(3)
+    texts = set()
+    for family in range(12):
+        words = [f"w{family}x{i}" for i in range(18)]
+        for _ in range(30):
+            own = list(words)
+            for at in rng.sample(range(18), rng.randrange(1, 4)):
+                own[at] = f"v{rng.randrange(10**6)}"
+            texts.add(" ".join(own))
+    texts = sorted(texts)
+    sets = [set(t.split()) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and len(a & sets[j]) / len(a | sets[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if k == high else k for k in label]
+    want = {(texts[i], texts[k]) for i, k in enumerate(label) if label.count(k) > 1}
+    observations = spark.createDataFrame([("e", t) for t in texts], "entity_name string, content string")
+    g = Graph.empty(spark)
+    got = textmine.near_duplicate_groups(Graph(g.entities, observations, g.relations)).collect()
+    assert {(r.content, r.group_id) for r in got} == want
+
+
 def test_type_suggestion_held_out_accuracy(spark, sf001):
     """Suggestions for typed entities whose type is hidden beat the majority guess."""
     g = load_store(spark, sf001)
