@@ -12,8 +12,9 @@ halved again, down to single letters; so no task meets an unbounded group and no
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,27 +30,41 @@ DOMINANCE = 10
 #: One letter is dropped from about one in so many runs, to plant slips of known origin.
 SLIP_EVERY = 31
 #: Most words that are composed at once.
-GROUP_WORDS = 400
+GROUP_WORDS = 1000
 
 _GROUP = ["short", "start", "stop", "rest"]
+# In Latin-1, letters are kept, A-Z as a-z, and all else separates them.
+_FOLDED = bytes(c if c >= 0xC0 or c < 128 and chr(c).isalpha() else 32 for c in range(256)).lower()
 
 
-def vocabulary(docs: DataFrame, slip_every: int = SLIP_EVERY) -> DataFrame:
+def runs_of(text: str) -> list[bytes]:
+    """The runs of Latin letters of a text in order, with repeats, in Latin-1."""
+    return text.encode("latin-1", "replace").translate(_FOLDED).split(b" ")
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        counts: Counter[bytes] = Counter()
+        for doc_id, text in batch.itertuples(index=False):
+            head = crc32(f"{doc_id}:".encode())
+            for run, n in Counter(r for r in runs_of(text) if len(r) >= LEAST_LETTERS).items():
+                h = crc32(run if run.isascii() else run.decode("latin-1").encode(), head)
+                if h % SLIP_EVERY == 0:
+                    at = h % len(run)
+                    run = run[:at] + run[at + 1:]
+                counts[run] += n
+        yield pd.DataFrame([(w.decode("latin-1"), n) for w, n in counts.items()
+                            if len(w) >= LEAST_LETTERS], columns=["word", "n"])
+
+
+def vocabulary(docs: DataFrame) -> DataFrame:
     """``(word, n)``: the corpus's words of enough letters and occurrences.
 
     A run of letters from which ``crc32(<doc_id>:<run>)`` drops a letter counts as what is left.
     """
-    letters = F.translate(whole_text(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pattern = f"[a-z\\u00C0-\\u00FF]{{{LEAST_LETTERS},}}"
-    runs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
-                       F.explode(F.regexp_extract_all(letters, F.lit(pattern), 0)).alias("run"))
-    hashed = runs.select("run", F.crc32(F.concat_ws(":", "id", "run").cast("binary")).alias("h"))
-    at = (F.col("h") % F.length("run")).cast("int")
-    slipped = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
-    words = hashed.select(F.when(F.col("h") % slip_every == 0, slipped).otherwise(F.col("run"))
-                          .alias("word"))
-    return (words.where(F.length("word") >= LEAST_LETTERS).groupBy("word")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_COUNT))
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return (docs.select(doc_id, whole_text()).mapInPandas(_count_words, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
 class Acceptor:
@@ -87,35 +102,39 @@ class Acceptor:
 
 
 def one_edit_pairs(words: list[str]) -> Iterator[tuple[str, str]]:
-    """Pairs of ``words`` where the second has one letter replaced or one more than the first.
+    """Each two of ``words`` that differ by one replaced or one inserted letter, once.
 
-    ``words`` are distinct and sorted. Follows the accepting paths of the acceptor composed with
-    the edit and with itself. An insertion is followed at its last possible place only.
+    ``words`` are distinct and sorted; of a pair with an insertion the shorter comes first.
+    Follows the accepting paths of the acceptor composed with the edit and with itself: up to the
+    edit both sides are in one state, then each goes its own way over equal letters. An insertion
+    is followed at its last possible place only, so the letter read next differs from it.
     """
     machine = Acceptor(words)
     arcs, final = machine.arcs, machine.final
-    # States read and written, the text up to here on both sides, whether the edit is made, and
-    # the letter just inserted, which can't be the next one read.
-    todo = [(machine.start, machine.start, "", "", False, "")]
-    while todo:
-        p, q, read, written, edited, inserted = todo.pop()
-        if edited:
+    before, after = [(machine.start, "")], []
+    while before:
+        state, text = before.pop()
+        seen: list[tuple[str, int]] = []
+        for b, q in arcs[state].items():
+            before.append((q, text + b))
+            onward = arcs[q]
+            for a, p in seen:
+                if p == q or final[p] and final[q] or not onward.keys().isdisjoint(arcs[p]):
+                    after.append((p, q, text + a, text + b))
+            seen.append((b, q))
+            if final[state] and final[q]:
+                yield text, text + b
+            for c in onward.keys() & arcs[state].keys():
+                if c != b:
+                    after.append((arcs[state][c], onward[c], text + c, text + b + c))
+        while after:
+            p, q, read, written = after.pop()
             if final[p] and final[q]:
                 yield read, written
-            if len(arcs[q]) < len(arcs[p]):
-                both = [c for c in arcs[q] if c in arcs[p]]
-            else:
-                both = [c for c in arcs[p] if c in arcs[q]]
-            todo.extend((arcs[p][c], arcs[q][c], read + c, written + c, True, "")
-                        for c in both if c != inserted)
-            continue
-        for b, beyond in arcs[q].items():
-            todo.append((p, beyond, read, written + b, True, b))
-            for a, next_ in arcs[p].items():
-                if a == b:
-                    todo.append((next_, beyond, read + a, written + b, False, ""))
-                else:
-                    todo.append((next_, beyond, read + a, written + b, True, ""))
+            onward = arcs[q]
+            for c, next_ in arcs[p].items():
+                if c in onward:
+                    after.append((next_, onward[c], read + c, written + c))
 
 
 def _compose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,8 +152,7 @@ def _compose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(a) > short or stop < short and written.startswith(read):
                     continue
                 near[a].append(b)
-                if len(b) > len(a):
-                    near[b].append(a)
+                near[b].append(a)
             for word, others in near.items():
                 best = min(others, key=lambda w: (-n[w], w))
                 found.append((word, len(others), best, n[best]))
