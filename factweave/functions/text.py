@@ -2,8 +2,8 @@
 
 A text's lexemes are found in four steps: lower-case it, split it into runs of
 letters and digits, drop stop words, and stem each remaining word with Snowball
-English (Porter2); words holding a digit are kept as they are. Positions and
-counts are not kept, so a text's lexemes are a set.
+English (Porter2); words holding a digit are kept as they are. A text's
+lexemes are a set; ranked search also keeps how often each occurs.
 
 The first three steps are JVM expressions. Only stemming crosses into Python, as
 an Arrow-batched pandas UDF over each text's *distinct* non-stop words, with a
@@ -13,6 +13,7 @@ per-worker memo so every word is stemmed about once per executor.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
@@ -95,6 +96,18 @@ def lexemes_col(text: Column) -> Column:
     return _stem_arrays(words_col(text))
 
 
+@F.pandas_udf(T.MapType(T.StringType(), T.LongType()))
+def _stem_counts(words: pd.Series) -> pd.Series:
+    return words.map(lambda arr: None if arr is None else dict(Counter(stem_word(w) for w in arr)))
+
+
+def lexeme_counts_col(text: Column) -> Column:
+    """Each distinct lexeme of ``text`` mapped to its number of occurrences."""
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_REGEX), 0)
+    stops = F.array(*[F.lit(w) for w in STOP_WORDS])
+    return _stem_counts(F.filter(tokens, lambda w: ~F.array_contains(stops, w)))
+
+
 def lexeme_prefix(lexeme: str) -> str:
     """Text every word stemming to ``lexeme`` starts with.
 

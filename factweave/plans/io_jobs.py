@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave.model import TABLES, Graph
+from factweave.operators.ordering import numbered, write_lines
+from factweave.operators.reads import open_nodes
+from factweave.operators.search import search_nodes
 from factweave.session import new_folder, write_through
 from factweave.sources.graph_store import load_graph, save_graph
-from factweave.sources.json_lines import export_json
+from factweave.sources.json_lines import answer_lines, export_json
 from factweave.sources.store import dropped_rows, load_store
+from factweave.sources.tables import read_table
 
 
 def import_store(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
@@ -79,6 +83,28 @@ def export_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def export_read_answers(spark: SparkSession, data_dir: str, query: str = "Summit 2025") -> DataFrame:
+    """The answers to a search for ``query`` and to opening all names of the entity load.
+
+    Each answer is written as JSON Lines to a new folder, in the order of ``position``.
+    """
+    g = load_store(spark, data_dir)
+    answers = {"search_nodes": search_nodes(g, query),
+               "open_nodes": open_nodes(g, read_table(spark, data_dir, "entity_import").select("name")
+                                        .distinct())}
+    lines = None
+    for request, answer in answers.items():
+        own = answer_lines(*answer).withColumn("request", F.lit(request))
+        lines = own if lines is None else lines.unionByName(own)
+    placed, _ = write_through(
+        numbered(lines, "request", ["part", "first", "second", "third"]).select(
+            "request", "position", "json"), "read-answers")
+    folder = new_folder(spark, "read-answer-lines")
+    for request in answers:
+        write_lines(placed.where(F.col("request") == request), "json", f"{folder}/{request}")
+    return placed
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # jobs above whose result SQL states exactly; tests compare the jobs with them.
 IMPORT_GRAPH_ENTITIES_SQL = """

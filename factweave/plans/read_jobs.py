@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factweave.operators import reads, search
+from factweave.operators import ranking, reads, search
 from factweave.session import write_through
 from factweave.sources.store import load_store
 from factweave.sources.tables import read_table
@@ -117,6 +117,14 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_hit_counts(g, read_table(spark, data_dir, "search_terms"))
 
 
+def rank_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant observations for every stored search text, best first."""
+    texts = load_store(spark, data_dir).observations.select(
+        F.col("pos").alias("id"), F.col("entity_name").alias("name"), "content")
+    index, _ = write_through(ranking.build_ranked_index(texts, "content"), "ranked-index")
+    return ranking.rank_texts(index, read_table(spark, data_dir, "search_terms"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # jobs above whose result SQL states exactly; tests compare the jobs with them.
 READ_GRAPH_RELATIONS_SQL = """

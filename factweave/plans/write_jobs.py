@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from factweave.functions.calls import validated_log, with_validity
 from factweave.model import Graph
 from factweave.operators import writes
+from factweave.operators.changes import graph_changes
 from factweave.operators.reads import nest_observations, relation_items
 from factweave.session import new_folder
 from factweave.sources.graph_store import load_graph, save_graph
@@ -209,8 +210,8 @@ def delete_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return relation_items(writes.delete_relations(g, items).relations)
 
 
-def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store exports, then both loads, then the call log; audit, save, and count rows.
+def refresh(spark: SparkSession, data_dir: str) -> Graph:
+    """Store exports, then both loads, then the call log; audit and save.
 
     Writes the audit report of the inputs, their invalid and skipped items, and the final
     graph to new folders.
@@ -231,8 +232,17 @@ def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     log.where(F.col("error").isNotNull()).write.mode("errorifexists").parquet(
         new_folder(spark, "call-quarantine"))
     result = replay(loaded, log)
-    final = load_graph(spark, save_graph(result.graph, new_folder(spark, "refreshed-graph")))
-    return table_counts(final)
+    return load_graph(spark, save_graph(result.graph, new_folder(spark, "refreshed-graph")))
+
+
+def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the refreshed graph."""
+    return table_counts(refresh(spark, data_dir))
+
+
+def publish_graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to add to and remove from the store so that it equals the refreshed graph."""
+    return graph_changes(load_store(spark, data_dir), refresh(spark, data_dir))
 
 
 def table_counts(graph: Graph) -> DataFrame:
