@@ -34,13 +34,22 @@ def fulltext_condition(text: Column, query: str) -> Column | None:
     return F.size(missing) == 0
 
 
-def match_fulltext(df: DataFrame, column: str, query: str) -> DataFrame:
+def match_fulltext(df: DataFrame, column: str, query: str,
+                   index: DataFrame | None = None) -> DataFrame:
     """Rows whose ``column`` holds every stemmed non-stop word of ``query``.
 
     A query without lexemes matches nothing. The query is stemmed once on the
     driver; each row's text is tokenised JVM-side and only its distinct words
-    are stemmed in Python.
+    are stemmed in Python. With an ``index`` from :func:`build_text_index` over the
+    same texts no stored text is read for matching; a saved one is sorted by lexeme,
+    so only the files that hold the query's lexemes are read.
     """
+    if index is not None:
+        wanted = lexemes_of(query)
+        keys = [c for c in index.columns if c != "lexeme"]
+        found = (index.where(F.col("lexeme").isin(wanted)).groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") == len(wanted)))
+        return df.join(found.select(*keys), keys, "left_semi")
     cond = fulltext_condition(F.col(column), query)
     if cond is None:
         return df.limit(0)
@@ -56,6 +65,12 @@ def build_text_index(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     return df.select(*keys, F.explode(lexemes_col(F.col(column))).alias("lexeme"))
 
 
+def save_text_index(index: DataFrame, path: str) -> DataFrame:
+    """Write an index sorted by lexeme to the new folder ``path`` and read it back."""
+    index.orderBy("lexeme").write.mode("errorifexists").parquet(path)
+    return index.sparkSession.read.schema(index.schema).parquet(path)
+
+
 def matched_names(graph: Graph, query: str) -> DataFrame:
     """Distinct names of the entities that ``query`` matches."""
     pattern = like_pattern(query)

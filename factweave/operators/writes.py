@@ -11,7 +11,8 @@ keyed aggregations and anti joins over the whole batch at once:
 * deletes: anti joins, with the cascade from entities to their observations and
   relations; unknown targets are ignored.
 
-Inputs are DataFrames in the service's item shapes plus a unique ``pos`` column.
+Inputs are DataFrames in the service's item shapes. A ``pos`` column states the items' order;
+items without one come last, in the order of their table.
 Every write returns a new ``Graph`` and leaves its input untouched.
 """
 
@@ -24,6 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.model import Graph
+from factweave.session import write_through
+
+# Positions of items that came without one lie beyond all stated ones.
+_UNPLACED = 2 ** 62
 
 
 class UnknownEntityError(ValueError):
@@ -37,6 +42,19 @@ def _stamp(at, seq):
     return at, seq
 
 
+def with_positions(items: DataFrame) -> DataFrame:
+    """``items`` with a ``pos`` for every row.
+
+    New positions are written out with their items: read twice, rows need not come in one order.
+    """
+    if "pos" not in items.columns:
+        items = items.withColumn("pos", F.lit(None).cast("bigint"))
+    elif items.where("pos is null").isEmpty():
+        return items
+    placed = F.coalesce("pos", F.monotonically_increasing_id() + F.lit(_UNPLACED))
+    return write_through(items.withColumn("pos", placed), "placed-items")[0]
+
+
 def _first_per_pos(items: DataFrame) -> DataFrame:
     """One row per ``pos``: repeated rows with the same pos are copies; rows without one are not."""
     return (items.where(F.col("pos").isNotNull()).dropDuplicates(["pos"])
@@ -91,7 +109,7 @@ def create_entities(graph: Graph, items: DataFrame, at=None, seq=None
     Accepted items are echoed as ``(pos, name, entityType, observations)``.
     """
     at, seq = _stamp(at, seq)
-    valid = valid_entity_items(items)
+    valid = valid_entity_items(with_positions(items))
     first = (valid.groupBy("name")
              .agg(F.min_by(F.struct("pos", "entityType", "observations"), "pos").alias("w"))
              .select("name", "w.pos", "w.entityType", "w.observations"))
@@ -132,7 +150,7 @@ def create_relations(graph: Graph, items: DataFrame, at=None
     """
     at, _ = _stamp(at, 0)
     names = graph.entities.select("name")
-    valid = valid_relation_items(items)
+    valid = valid_relation_items(with_positions(items))
     resolvable = (valid.join(names.select(F.col("name").alias("from")), "from", "left_semi")
                   .join(names.select(F.col("name").alias("to")), "to", "left_semi"))
     first = (resolvable.groupBy("from", "to", "relationType")
@@ -164,7 +182,7 @@ def add_observations(graph: Graph, items: DataFrame, at=None, seq=None,
     a text already stored, or added by an earlier item, is not.
     """
     at, seq = _stamp(at, seq)
-    items = _first_per_pos(items)
+    items = _first_per_pos(with_positions(items))
     if check:
         bad = missing_entities(graph, items.select("pos", "entityName")).orderBy("pos").limit(1).collect()
         if bad:

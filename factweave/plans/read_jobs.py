@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave.operators import ranking, reads, search
-from factweave.session import write_through
+from factweave.session import new_folder, write_through
+from factweave.sources.graph_store import save_graph
 from factweave.sources.store import load_store
 from factweave.sources.tables import read_table
 
@@ -94,9 +95,11 @@ def match_fulltext(spark: SparkSession, data_dir: str,
 
 
 def build_text_index_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(id, lexeme)`` for every observation row, saved as a table and read back."""
+    """``(id, lexeme)`` for every observation row, saved beside the graph built from them."""
+    folder = save_graph(load_store(spark, data_dir), new_folder(spark, "indexed-graph"))
     obs = read_table(spark, data_dir, "observations")
-    return write_through(search.build_text_index(obs, ["id"], "content"), "text-index")[0]
+    return search.save_text_index(search.build_text_index(obs, ["id"], "content"),
+                                  f"{folder}/observation_lexemes")
 
 
 def build_text_index_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bulk write jobs: entity and relation loads, observation appends and deletes.
 
-Loads read their item files with a declared schema (Parquet, or JSON Lines for
-any other extension), set invalid rows aside, apply the service's rules as one
+Loads read their item files with a declared schema (``<name>.parquet``, or JSON Lines in
+``<name>.jsonl`` where there is no such file), set invalid rows aside, apply the service's rules as one
 call, and write the resulting graph to a new folder under the shared
 checkpoint base, leaving the input graph untouched.
 """
@@ -18,8 +18,9 @@ from factweave.operators.changes import graph_changes
 from factweave.operators.reads import nest_observations, relation_items
 from factweave.session import new_folder
 from factweave.sources.graph_store import load_graph, save_graph
+from factweave.sources.json_lines import in_file_order
 from factweave.sources.store import load_store
-from factweave.sources.tables import STORE_SCHEMAS, read_table
+from factweave.sources.tables import STORE_SCHEMAS, path_exists, read_table, table_path
 
 DELETE_TYPE = "task"
 DELETIONS = (
@@ -29,18 +30,23 @@ DELETIONS = (
 )
 
 
-def read_items(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read an item load (``entity_import`` or ``relation_import`` shape)."""
-    reader = spark.read.schema(STORE_SCHEMAS[kind])
-    return reader.parquet(path) if path.endswith(".parquet") else reader.json(path)
+def read_items(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Read an item load, ``entity_import`` or ``relation_import``.
+
+    Items of a JSON Lines load that state no ``pos`` get one by their place in the files.
+    """
+    if path_exists(spark, table_path(data_dir, kind)):
+        return read_table(spark, data_dir, kind)
+    lines = f"{data_dir.rstrip('/')}/{kind}.jsonl"
+    return in_file_order(spark.read.schema(STORE_SCHEMAS[kind]).json(lines))
 
 
 def _entity_items(spark, data_dir):
-    return read_items(spark, f"{data_dir}/entity_import.parquet", "entity_import")
+    return read_items(spark, data_dir, "entity_import")
 
 
 def _relation_items(spark, data_dir):
-    return read_items(spark, f"{data_dir}/relation_import.parquet", "relation_import")
+    return read_items(spark, data_dir, "relation_import")
 
 
 def load_time(graph: Graph):
