@@ -25,8 +25,8 @@ from factweave.llm.corpus import read_corpus, whole_text
 
 Q = 8
 EDIT_SHARE = 0.08
-#: Passages with fewer letters and digits are no evidence of a leak and are left out.
-LEAST_LETTERS = 30
+#: Passages with fewer letters and digits count only where they stand as whole words, unchanged.
+SHORT_LETTERS = 30
 #: Letters of passages held against the documents in one pass.
 BLOCK_LETTERS = 4_000_000
 _FILTER_BITS = 22
@@ -78,6 +78,7 @@ class PassageIndex:
         self.known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         n = np.array([len(codes) for _, codes in self.items], dtype=np.int64)
         self.budget = np.minimum(n * EDIT_SHARE, np.maximum((n - Q) // Q, 0)).astype(np.int64)
+        self.budget[n < SHORT_LETTERS] = 0
         self.bound = np.maximum(n + 1 - Q * (self.budget + 1), 1)
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
@@ -105,12 +106,27 @@ class PassageIndex:
                     continue
                 low = (2 * int(band[k]) - shift) * wide - (1 << 20)
                 hit = align(self.items[i][1], codes, low, low + 2 * wide - 1, int(self.budget[i]))
+                if hit and len(self.items[i][1]) < SHORT_LETTERS:
+                    hit = _whole_words(self.items[i][1], codes, at)
                 if hit and (i not in best or hit[0] < best[i][0]):
                     best[i] = hit
         return [(self.items[i][0], int(at[start]), int(at[end - 1]) + 1, edits)
                 for i, (edits, start, end) in sorted(best.items())]
 
 
+def _whole_words(passage: np.ndarray, codes: np.ndarray, at: np.ndarray):
+    """``(0, start, end)`` of the first unchanged place with no letter or digit beside it."""
+    n, size, text = len(passage), codes.itemsize, codes.tobytes()
+    place = text.find(passage.tobytes())
+    while place >= 0:
+        start, odd = divmod(place, size)
+        if not odd and (start == 0 or at[start - 1] < at[start] - 1) and (
+                start + n == len(at) or at[start + n] > at[start + n - 1] + 1):
+            return 0, start, start + n
+        place = text.find(passage.tobytes(), place + 1)
+    return None
+
+
 def align(passage: np.ndarray, codes: np.ndarray, low: int, high: int, budget: int):
     """``(edits, start, end)`` of the passage on diagonals low..high, or None beyond the budget."""
     near = codes[max(0, low):high + len(passage)]
@@ -152,7 +168,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item, text in benchmark.select("item_id", whole_text()).toLocalIterator():
         n = sum(c.isalnum() for c in text)
-        if n >= LEAST_LETTERS:
+        if n >= Q:
             block.append((item, text))
             size += n
         if size >= BLOCK_LETTERS:
@@ -162,13 +178,15 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-FOUND = "doc_id long, item_id long, start long, end long, edits int"
+FOUND = "doc_id string, item_id long, start long, end long, edits int"
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, start, end, edits)``: each document that holds a passage.
 
-    One row per document and passage, with its best place in code points. Null texts
+    One row per document and passage, with its best place in code points. Passages of fewer than
+    30 letters and digits must stand unchanged between word borders; those of fewer than eight are
+    no evidence of a leak and are left out. Rows without doc_id are searched as well. Null texts
     count as empty and match nothing; repeated rows give repeated results; further columns
     are ignored. Without documents or passages the result is empty.
     """
@@ -184,10 +202,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                     for hit in index.find(text)],
                                    columns=["doc_id", "item_id", "start", "end", "edits"])
 
-        return docs.select("doc_id", whole_text().alias("text")).mapInPandas(found, FOUND)
+        # Ids pass as text, since pandas rounds large numbers in a column that also has nulls.
+        return docs.select(F.col("doc_id").cast("string"), whole_text().alias("text")
+                           ).mapInPandas(found, FOUND)
 
     return reduce(DataFrame.unionByName, map(scan, _blocks(benchmark)),
-                  spark.createDataFrame([], FOUND))
+                  spark.createDataFrame([], FOUND)).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def benchmark_leaks_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,10 @@ WARC_DATE = "2025-01-01T00:00:00Z"
 _CLEAN = str.maketrans({c: "%%%02X" % c for c in [*range(33), 127]})
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, digest: str,
+           refers_to: str | None = None) -> bytes:
     """One WARC record; a revisit (``refers_to`` given) carries headers only."""
+    page_id = page_id or ""
     revisit = refers_to is not None
     body = b"" if revisit else payload
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -49,7 +51,7 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
               ("WARC-Target-URI", target), ("WARC-Payload-Digest", f"sha1:{digest}"),
               ("Content-Type", "application/http;msgtype=response")]
     if revisit:
-        fields += [("WARC-Refers-To", f"<urn:x-page:{int(refers_to)}>"),
+        fields += [("WARC-Refers-To", f"<urn:x-page:{refers_to}>"),
                    ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     fields.append(("Content-Length", len(block)))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
@@ -77,9 +79,10 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, int]]:
 
 def _train(pages: DataFrame, total: int) -> bytes:
     share = min(1.0, SAMPLE_BYTES / max(total, 1))
-    sample = [r[0].encode() for r in pages.where(
-        F.rand(7) < share).select(F.substring("html", 1, SAMPLE_RECORD_BYTES)).toLocalIterator()
-        if r[0]]
+    sample = [record(page, url, html.encode(), digest) for page, url, html, digest in pages.where(
+        (F.rand(7) < share) & (F.col("html") != "")).select(
+        F.col("page_id").cast("string"), "url", F.substring("html", 1, SAMPLE_RECORD_BYTES), "digest"
+    ).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=256, d=8).as_bytes()
     except zstandard.ZstdError:  # too little content to learn from
@@ -89,9 +92,11 @@ def _train(pages: DataFrame, total: int) -> bytes:
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write a record per row of ``pages(page_id, url, html)`` to archives in a new folder.
 
+    The dictionary is built from a sample of the records of about ``SAMPLE_BYTES`` of content.
+
     Of rows with equal content of at least 1000 bytes, those with the largest page_id are
-    stored as responses and the others revisit them; a null html is an empty one. Archives
-    hold about ``ARCHIVE_BYTES`` of content each. Further columns are ignored.
+    stored as responses and the others revisit them; a null html is an empty one. Rows without
+    page_id are responses whose records name no page. Archives hold about ``ARCHIVE_BYTES`` of content each. Further columns are ignored.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
@@ -100,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
               .where("n > 1").select("digest", "first"))
     copies = keyed.select("page_id", "digest").join(stored, "digest").distinct()
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    dictionary = _train(pages, total)
+    dictionary = _train(keyed, total)
 
     def compressed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"frame": [
@@ -110,14 +115,15 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         packer = zstandard.ZstdCompressor(dict_data=shared)
         for batch in batches:
             yield pd.DataFrame({"frame": [
-                packer.compress(record(page, url, html.encode(), digest,
-                                       None if pd.isna(first) or first == page else first))
+                packer.compress(record(page, url, html.encode(), digest, first))
                 for page, url, html, digest, first in batch.itertuples(index=False)]})
 
     # The content moves once: dealt evenly over the archives, then met by the small links.
     (keyed.repartition(max(1, -(-total // ARCHIVE_BYTES)), "page_id", "digest")
      .join(copies, ["page_id", "digest"], "left")
-     .select("page_id", "url", "html", "digest", "first")
+     # As text, since pandas rounds large numbers in a column that also has nulls.
+     .select(F.col("page_id").cast("string"), "url", "html", "digest",
+             F.when(F.col("first") != F.col("page_id"), F.col("first").cast("string")))
      .mapInPandas(compressed, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 
@@ -143,15 +149,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         fields["WARC-Target-URI"]))
                 yield pd.DataFrame(rows, columns=[
                     "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-                    "target"]).astype({"refers_to": "Int64"})
+                    "target"])
 
     return (spark.read.format("binaryFile").load(folder).select("content")
-            .mapInPandas(unpacked, "page_id long, payload_bytes long, payload_digest string, "
-                                   "record_type string, refers_to long, target string"))
+            .mapInPandas(unpacked, "page_id string, payload_bytes long, payload_digest string, "
+                                   "record_type string, refers_to string, target string")
+            .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
 
 
-def _page(uri: str) -> int:
-    return int(uri.strip("<>").rpartition(":")[2])
+def _page(uri: str) -> str | None:
+    return uri.strip("<>").rpartition(":")[2] or None
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

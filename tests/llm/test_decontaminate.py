@@ -53,6 +53,17 @@ def test_documents(spark, sf001):
     assert len(got - exact) <= 0.1 * len(exact)
 
 
+def test_short_passages_and_large_ids(spark):
+    question = "What is the capital of France?"
+    texts = [f"Quiz: {question} Paris.", "somewhat is the capital of France", question.upper(),
+             "What is the capital of Frances", "What is the capitol of France?", "Yes"]
+    docs = spark.createDataFrame([(2 ** 60 + i, t) for i, t in enumerate(texts)] + [(None, question)],
+                                 "doc_id bigint, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, question), (2, "Yes")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id, r.start) for r in decontaminate.benchmark_leaks(docs, bench).collect()}
+    assert got == {(2 ** 60, 1, 6), (2 ** 60 + 2, 1, 0), (None, 1, 0)}
+
+
 def test_odd_rows(spark):
     text = "The quick brown fox jumps over the lazy dog and runs away"
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, text, 0), (3, text, 0),
