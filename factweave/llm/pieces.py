@@ -239,7 +239,7 @@ def _encode_giants(texts: DataFrame, model) -> DataFrame:
         halo = pieces.longest
         for key, text in (row for batch in batches for row in zip(*batch.columns)):
             line = pieces.normalise(text.as_py())
-            edges = [*range(0, len(line) - CHUNK // 2, CHUNK), len(line)]
+            edges = [0, *range(CHUNK, len(line) - CHUNK // 2, CHUNK), len(line)]
             for n, (low, high) in enumerate(zip(edges, edges[1:])):
                 begin = max(0, low - halo)
                 yield pa.RecordBatch.from_pylist([{
@@ -296,21 +296,27 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
             .unionByName(giants.select("doc_id", "key").join(ids, "key").select("doc_id", "ids")))
 
 
-def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``(doc_id, text)`` from ``encoded(doc_id, ids)``; null ids give the empty text."""
+def decoded_text(spark: SparkSession, model_path: str | None = None):
+    """A function from a column of piece ids to one of texts; null ids give the empty text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     with open(path, "rb") as source:
-        model = encoded.sparkSession.sparkContext.broadcast(source.read())
+        model = spark.sparkContext.broadcast(source.read())
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
         pieces = load_model(model.value)
         return pd.Series([pieces.decode([] if i is None else [int(x) for x in i]) for i in ids])
 
-    return encoded.select("doc_id", decoded("ids").alias("text"))
+    return decoded
+
+
+def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``(doc_id, text)`` from ``encoded(doc_id, ids)``; null ids give the empty text."""
+    return encoded.select("doc_id", decoded_text(encoded.sparkSession, model_path)("ids").alias("text"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as piece ids, with their number."""
+    """Every document as piece ids, with their number and a digest of what they decode to."""
     ids = encode_documents(read_corpus(spark, data_dir, "documents"))
-    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                      F.sha1(decoded_text(spark)("ids").cast("binary")).alias("decoded_sha1"))

@@ -35,9 +35,9 @@ def brute(text: str) -> set[str]:
 def test_every_notice_at_every_place():
     index, rng = licenses.NoticeIndex(licenses.NOTICES), random.Random(2)
     for name, notice in licenses.NOTICES:
-        for before in range(40):
-            text = "w " * before + notice.upper() + "\n" + "v " * rng.randrange(50)
-            hits = {h[0]: h for h in index.find(text)}
+        texts = ["w " * before + notice.upper() + "\n" + "v " * rng.randrange(50) for before in range(40)]
+        for text, found in zip(texts, index.find_all(texts), strict=True):
+            hits = {h[0]: h for h in found}
             assert brute(text) <= hits.keys() and name in hits
             assert text[hits[name][1]:hits[name][2]].rstrip('."') == notice.upper().rstrip('."')
 
@@ -52,11 +52,14 @@ def test_documents(spark, sf001):
 
 
 def test_odd_rows(spark):
-    notice = licenses.NOTICES[0][1]
+    notice = "Released under the MIT License."
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, notice, 0), (3, notice, 0),
-                                  (4, "a " * 100_000 + notice, 0)], "doc_id int, text string, license int")
-    got = sorted(tuple(r)[:3] for r in licenses.find_licenses(docs).collect())
-    assert got == [(3, "MIT", 0), (3, "MIT", 0), (4, "MIT", 200_000)]
+                                  (4, "a " * 100_000 + notice, 0), (None, notice, 0),
+                                  (2 ** 60 + 1, notice, 0)], "doc_id long, text string, license int")
+    got = sorted((tuple(r)[:3] for r in licenses.find_licenses(docs).collect()),
+                 key=lambda r: (r[0] is None, r))
+    assert got == [(3, "MIT", 0), (3, "MIT", 0), (4, "MIT", 200_000), (2 ** 60 + 1, "MIT", 0),
+                   (None, "MIT", 0)]
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
@@ -69,6 +72,14 @@ def test_license_lines_of_documents(spark, sf001):
     assert want and want <= got
 
 
+def test_common_short_forms():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for text, name in [("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+                       ("Licensed under Apache 2.0.", "Apache-2.0"),
+                       ("Released under the GPLv3 license", "GPL-3.0"), ("Released under CC0 1.0", "CC0-1.0")]:
+        assert [h[0] for h in index.find(text)] == [name]
+
+
 def test_creative_commons_licenses_are_told_apart():
     index = licenses.NoticeIndex(licenses.NOTICES)
     for text, name in [
