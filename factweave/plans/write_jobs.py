@@ -19,6 +19,7 @@ from factweave.operators.reads import nest_observations, relation_items
 from factweave.session import new_folder
 from factweave.sources.graph_store import load_graph, save_graph
 from factweave.sources.json_lines import in_file_order
+from factweave.sources.migrate import migrate_items
 from factweave.sources.store import load_store
 from factweave.sources.tables import STORE_SCHEMAS, path_exists, read_table, table_path
 
@@ -216,6 +217,20 @@ def delete_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return relation_items(writes.delete_relations(g, items).relations)
 
 
+def migrate_json_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of an empty store after the entity and relation loads, with their keys.
+
+    The three store tables, the rejected items with their reason and the relations skipped for a
+    missing entity are written to new folders.
+    """
+    done = migrate_items(_entity_items(spark, data_dir), _relation_items(spark, data_dir))
+    folder = new_folder(spark, "migrated-store")
+    done.rows.write.partitionBy("table_name").parquet(folder)
+    done.rejected.write.parquet(new_folder(spark, "migration-rejects"))
+    done.skipped.write.parquet(new_folder(spark, "migration-skipped"))
+    return spark.read.schema(done.rows.schema).parquet(folder).select(done.rows.columns)
+
+
 def refresh(spark: SparkSession, data_dir: str) -> Graph:
     """Store exports, then both loads, then the call log; audit and save.
 
