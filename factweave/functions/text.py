@@ -37,6 +37,7 @@ very s t can will just don should now
 
 # A token is a maximal run of Unicode letters and digits (Java regex syntax).
 TOKEN_REGEX = r"[\p{L}\p{N}]+"
+BETWEEN_TOKENS = r"[^\p{L}\p{N}]+"
 _PY_TOKEN = re.compile(r"[^\W_]+")
 _DIGIT = re.compile(r"\d")
 
@@ -86,9 +87,9 @@ def _stem_arrays(words: pd.Series) -> pd.Series:
 
 def words_col(text: Column) -> Column:
     """Distinct non-stop lower-case tokens of ``text`` (JVM side)."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_REGEX), 0)
-    stops = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.array_except(tokens, stops)
+    # Splitting between tokens is faster than matching them; it leaves empty strings at the ends.
+    tokens = F.split(F.lower(text), BETWEEN_TOKENS)
+    return F.array_except(tokens, F.array(*[F.lit(w) for w in ("", *STOP_WORDS)]))
 
 
 def lexemes_col(text: Column) -> Column:

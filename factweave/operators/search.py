@@ -17,6 +17,7 @@ from factweave.functions.text import fulltext_prefilter, lexemes_col, lexemes_of
 from factweave.model import Graph
 from factweave.operators.reads import (in_reply_order, induced_relations, nest_observations,
                                        relation_items)
+from factweave.operators.substring import pattern_hits
 from factweave.session import ensure_checkpoint_dir
 
 
@@ -110,62 +111,6 @@ def _query_table(queries: DataFrame) -> DataFrame:
             .withColumn("n_lex", F.size("lexemes")))
 
 
-# Wildcard patterns up to this many get one filter each with a constant pattern.
-WILDCARD_FILTER_LIMIT = 64
-# Most query rows broadcast at once; larger query tables are split into chunks.
-BROADCAST_QUERY_LIMIT = 20_000
-
-
-def _pattern_hits(texts: DataFrame, text_cols: list[str], key: str,
-                  qt: DataFrame) -> DataFrame:
-    """``(query_id, key)`` pairs where one of ``text_cols`` matches the query pattern.
-
-    Wildcard-free patterns (most search texts) compare by substring of the
-    lower-cased text in a join with the broadcast query table, which is small
-    and of bounded size. A pattern with inner wildcards needs LIKE, whose regex
-    Spark compiles once only for a constant pattern: a bounded number of them
-    (checked against ``WILDCARD_FILTER_LIMIT``) become one filter each; beyond
-    that they are evaluated in the join as well.
-    """
-    lowered = texts.select(key, *[F.lower(F.col(c)).alias(f"_l{i}") for i, c in enumerate(text_cols)],
-                           *[F.col(c).alias(f"_r{i}") for i, c in enumerate(text_cols)])
-    wild = qt.where(F.col("literal").isNull()).select("query_id", "pattern")
-    wild_rows = wild.limit(WILDCARD_FILTER_LIMIT + 1).collect()
-    inline_wild = len(wild_rows) <= WILDCARD_FILTER_LIMIT
-    conds = []
-    for i in range(len(text_cols)):
-        literal_match = F.col(f"_l{i}").contains(F.col("literal"))
-        if inline_wild:
-            conds.append(F.col("literal").isNotNull() & literal_match)
-        else:
-            conds.append(F.when(F.col("literal").isNotNull(), literal_match)
-                         .otherwise(F.ilike(F.col(f"_r{i}"), F.col("pattern"))))
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    pats = qt.select("query_id", "pattern", "literal")
-    if inline_wild:
-        pats = pats.where(F.col("literal").isNotNull())
-    # The broadcast side is size-checked: beyond the limit the query rows are
-    # split by hash into chunks of bounded size, one broadcast join per chunk.
-    n_chunks = max(1, -(-pats.count() // BROADCAST_QUERY_LIMIT))
-    hits = None
-    for i in range(n_chunks):
-        part = pats if n_chunks == 1 else pats.where(
-            F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)) == i)
-        joined = lowered.join(F.broadcast(part), cond, "inner").select("query_id", key)
-        hits = joined if hits is None else hits.unionByName(joined)
-    if inline_wild:
-        for row in wild_rows:
-            match = None
-            for i in range(len(text_cols)):
-                m = F.col(f"_r{i}").ilike(row["pattern"])
-                match = m if match is None else (match | m)
-            hits = hits.unionByName(lowered.where(match).select(
-                F.lit(row["query_id"]).cast("bigint").alias("query_id"), key))
-    return hits
-
-
 def _fulltext_hits(index: DataFrame, keys: list[str], out_key: str,
                    qt: DataFrame) -> DataFrame:
     """``(query_id, out_key)`` where one text holds every lexeme of the query.
@@ -188,8 +133,8 @@ def search_many(graph: Graph, queries: DataFrame) -> DataFrame:
     ents = graph.entities
     obs = (graph.observations
            .select(F.col("entity_name"), "content", "seq", "pos", "idx"))
-    ent_pat = _pattern_hits(ents, ["name", "entity_type"], "name", qt)
-    obs_pat = _pattern_hits(obs.select(F.col("entity_name").alias("name"), "content"),
+    ent_pat = pattern_hits(ents, ["name", "entity_type"], "name", qt)
+    obs_pat = pattern_hits(obs.select(F.col("entity_name").alias("name"), "content"),
                             ["content"], "name", qt)
     name_index = build_text_index(ents, ["name"], "name")
     name_ft = _fulltext_hits(name_index, ["name"], "name", qt)
