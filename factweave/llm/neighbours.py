@@ -7,8 +7,10 @@ nearer than ``d - r``; the like holds for the outer half. A leaf is skipped if t
 ``factor``, exceeds the distance of the k-th neighbour found so far. Factor one skips only what
 cannot matter, so the search is exact; a larger one skips more and may miss some.
 
-Queries go to all shards in blocks, so neither side is ever held whole; each shard answers with
-its own k nearest, and the k nearest of those are the result.
+Queries are dealt into blocks of bounded size, and every block meets every shard in a group of its
+own, so neither side is ever held whole, nor sent to all executors. A group answers with its k
+nearest, and the k nearest of those are the result. Vectors travel once for each block and queries
+once for each shard, as they were stored.
 """
 
 from __future__ import annotations
@@ -22,21 +24,19 @@ from factweave.llm.corpus import read_corpus
 
 K = 10
 FACTOR = 6.0
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 512
+SHARD_VECTORS = 16384
+BLOCK_QUERIES = 16384
 LEAF_VECTORS = 128
 #: Distances from a matrix product are off by less than this, relative to the vectors' lengths.
 _SLACK = 1e-9
 
-_BLOCK = "dim int, block int, query_ids binary, queries binary"
-_TREE = "dim int, shard int, ids binary, points binary, vantages binary, inner binary, outer binary"
 _FOUND = "query_id long, vec_id long, score double"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, v)``: the finite, non-zero vectors as doubles, one for each id."""
+    """``(vec_id, v)``: the finite, non-zero vectors."""
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    return (vectors.select("vec_id", F.col("embedding").alias("v"))
             .where("vec_id is not null and v is not null")
             .where(~odd & F.exists("v", lambda x: x != 0)))
 
@@ -45,16 +45,16 @@ def _parts(vectors: DataFrame, rows: int) -> int:
     return max(1, -(-vectors.count() // rows))
 
 
-def _dealt(vectors: DataFrame, part: str, parts: int) -> DataFrame:
-    """The vectors with their dimension and one of ``parts`` parts, chosen by their id."""
+def _dealt(vectors: DataFrame, part: str, parts: int, other: str, others: int) -> DataFrame:
+    """The vectors in one of ``parts`` parts, chosen by their id, once for each of ``others``."""
     return usable_vectors(vectors).select(
         F.size("v").alias("dim"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(part),
-        "vec_id", "v")
+        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other), "vec_id", "v")
 
 
 def _arrays(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Ids in ascending order and their vectors; of an id's vectors the smallest counts."""
-    points = np.stack(group["v"].to_numpy())
+    points = np.stack(group["v"].to_numpy()).astype(np.float64)
     ids = group["vec_id"].to_numpy(np.int64)
     order = np.lexsort((*points.T[::-1], ids))
     ids = ids[order]
@@ -146,16 +146,6 @@ def search_tree(tree: tuple[np.ndarray, ...], query_ids: np.ndarray, queries: np
     return row, near_ids[row, rank], near[row, rank]
 
 
-def _pack_queries(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(*key, *(x.tobytes() for x in _arrays(group)))],
-                        columns=["dim", "block", "query_ids", "queries"])
-
-
-def _pack_tree(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(*key, *(x.tobytes() for x in plant_tree(*_arrays(group))))],
-                        columns=["dim", "shard", "ids", "points", "vantages", "inner", "outer"])
-
-
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = K,
                        factor: float = FACTOR) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k nearest vectors found for each query.
@@ -167,23 +157,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = K,
     compared. Of several vectors with one id the smallest counts. Fewer candidates than k give
     fewer rows, empty tables none.
     """
-    shards = _parts(vectors, SHARD_VECTORS)
-    trees = (_dealt(vectors, "shard", shards).groupBy("dim", "shard")
-             .applyInPandas(_pack_tree, _TREE))
-    blocks = (_dealt(queries, "block", _parts(queries, BLOCK_QUERIES)).groupBy("dim", "block")
-              .applyInPandas(_pack_queries, _BLOCK)
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def search(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
-        dim, row = key[0], pair.iloc[0]
-        double = {c: np.frombuffer(row[c]) for c in ("points", "vantages", "inner", "outer", "queries")}
-        tree = (np.frombuffer(row["ids"], np.int64), double["points"].reshape(-1, dim),
-                double["vantages"].reshape(-1, dim), double["inner"], double["outer"])
-        query_ids = np.frombuffer(row["query_ids"], np.int64)
-        at, ids, apart = search_tree(tree, query_ids, double["queries"].reshape(-1, dim), k, factor)
+    shards, blocks = _parts(vectors, SHARD_VECTORS), _parts(queries, BLOCK_QUERIES)
+    pair = ["dim", "shard", "block"]
+
+    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if shard.empty or block.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        query_ids, points = _arrays(block)
+        at, ids, apart = search_tree(plant_tree(*_arrays(shard)), query_ids, points, k, factor)
         return pd.DataFrame({"query_id": query_ids[at], "vec_id": ids, "score": apart})
 
-    found = (trees.join(blocks, ["dim", "shard"]).groupBy("dim", "shard", "block")
+    found = (_dealt(vectors, "shard", shards, "block", blocks).groupBy(*pair)
+             .cogroup(_dealt(queries, "block", blocks, "shard", shards).groupBy(*pair))
              .applyInPandas(search, _FOUND))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)

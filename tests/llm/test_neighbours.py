@@ -57,3 +57,11 @@ def test_recall_with_the_usual_factor(spark, sf001):
         vectors, queries, factor=factor).collect()}
     exact = pairs(1.0)
     assert len(exact & pairs(neighbours.FACTOR)) >= 0.95 * len(exact)
+
+
+def test_neither_side_is_sent_whole_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
+    vectors = spark.createDataFrame(table(), SCHEMA)
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+    assert found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
