@@ -131,6 +131,16 @@ def test_near_duplicates_are_all_grouped(spark):
     assert {(r.content, r.group_id) for r in got} == want
 
 
+def test_no_near_duplicate_is_left_to_chance(spark):
+    """Of 20,000 pairs that are only just similar, every single one is found."""
+    texts = spark.range(20_000).select(
+        F.concat(F.lit("e"), "id").alias("entity_name"),
+        F.explode(F.array(*[F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(
+            F.lit("w"), F.col("id") * 5 + i)), " ") for n in (4, 5)])).alias("content"))
+    g = Graph.empty(spark)
+    assert textmine.near_duplicate_groups(Graph(g.entities, texts, g.relations)).count() == 40_000
+
+
 def test_type_suggestion_held_out_accuracy(spark, sf001):
     """Suggestions for typed entities whose type is hidden beat the majority guess."""
     g = load_store(spark, sf001)
