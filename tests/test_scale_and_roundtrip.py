@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from factweave.model import OBSERVATION_SCHEMA, Graph
 from factweave.operators import reads, textmine
 from factweave.plans import analytics_jobs, io_jobs
+from factweave.session import write_through
 from factweave.sources.graph_store import load_graph, save_graph
 from factweave.sources.json_lines import export_json, import_json
 from factweave.sources.store import load_store
@@ -141,6 +142,22 @@ def test_no_near_duplicate_is_left_to_chance(spark):
     assert textmine.near_duplicate_groups(Graph(g.entities, texts, g.relations)).count() == 40_000
 
 
+def test_buckets_of_near_duplicates_hold_no_texts(spark, monkeypatch):
+    """Texts are stored once, however many buckets they fall into."""
+    with_texts = []
+
+    def write(df, label):
+        with_texts.extend([label] * ("string" in str(df.dtypes)))
+        return write_through(df, label)
+
+    monkeypatch.setattr(textmine, "write_through", write)
+    texts = spark.createDataFrame([("e", "one two three four five"), ("e", "one two three four")],
+                                  "entity_name string, content string")
+    g = Graph.empty(spark)
+    assert textmine.near_duplicate_groups(Graph(g.entities, texts, g.relations)).count() == 2
+    assert len(with_texts) == 1
+
+
 def test_type_suggestion_held_out_accuracy(spark, sf001):
     """Suggestions for typed entities whose type is hidden beat the majority guess."""
     g = load_store(spark, sf001)
