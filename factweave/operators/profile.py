@@ -138,19 +138,19 @@ def monthly_observation_activity(graph: Graph) -> DataFrame:
                  F.countDistinct("entity_name").alias("n_entities")))
 
 
-def latest_observation(graph: Graph) -> DataFrame:
-    """Each entity's last observation by created_at then store order (null time last).
+def latest_observation(observations: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each entity's last observation by created_at then store id (null time last).
 
-    ``max_by`` over a sort key is a plain aggregation with partial aggregation,
-    so even an entity owning a large share of all rows is reduced map-side.
+    Takes the store's tables. Observations are reduced to one per ``entity_id`` before names are
+    joined, so no task has to hold the texts of an entity that owns a large share of them.
     """
-    key = F.struct(F.col("created_at").isNull().alias("late"), F.col("created_at"),
-                   F.col("seq"), F.col("pos"), F.col("idx"))
-    return (graph.observations.groupBy(F.col("entity_name").alias("name"))
-            .agg(F.max_by(F.struct("content", "created_at"), key).alias("_last"),
-                 F.count(F.lit(1)).alias("n_observations"))
-            .select("name", F.col("_last.content").alias("content"),
-                    F.col("_last.created_at").alias("created_at"), "n_observations"))
+    key = F.struct(F.col("created_at").isNull().alias("late"), "created_at", "id")
+    last = (observations.groupBy("entity_id")
+            .agg(F.max(F.struct(key.alias("key"), "content")).alias("last"),
+                 F.count(F.lit(1)).alias("n")))
+    named = last.join(entities.select(F.col("id").alias("entity_id"), "name"), "entity_id")
+    return (named.groupBy("name").agg(F.max("last").alias("last"), F.sum("n").alias("n_observations"))
+            .select("name", "last.content", "last.key.created_at", "n_observations"))
 
 
 def stale_entities(graph: Graph, cutoff: _dt.datetime) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from factweave.model import OBSERVATION_SCHEMA, Graph
-from factweave.operators import reads, textmine
+from factweave.operators import profile, reads, textmine
 from factweave.plans import analytics_jobs, io_jobs
 from factweave.session import write_through
 from factweave.sources.graph_store import load_graph, save_graph
@@ -191,3 +191,19 @@ def test_json_lines_escaping(spark):
     want = json.dumps({"name": "e", "entityType": "t", "observations": texts},
                       ensure_ascii=False, separators=(",", ":"))
     assert got == [want]
+
+
+def test_latest_observation_reduces_texts_before_the_join(spark):
+    """Made-up store rows: one text per entity reaches the join with the names."""
+    observations = spark.sql("""
+        SELECT * FROM VALUES (1L, 1L, 'old', timestamp_ntz'2025-01-01'),
+            (2L, 1L, 'new', timestamp_ntz'2025-02-01'), (3L, 1L, 'newest', timestamp_ntz'2025-02-01'),
+            (4L, 2L, 'no time', NULL), (5L, 2L, 'timed', timestamp_ntz'2025-02-01'),
+            (6L, 9L, 'no owner', NULL), (7L, NULL, 'no owner', NULL)
+        AS t(id, entity_id, content, created_at)""")
+    entities = spark.createDataFrame([(1, "ada"), (2, "bo"), (3, "cy")], "id bigint, name string")
+    latest = profile.latest_observation(observations, entities)
+    assert {(r.name, r.content, r.n_observations) for r in latest.collect()} == {
+        ("ada", "newest", 3), ("bo", "no time", 2)}
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Join"):]
