@@ -44,7 +44,7 @@ def nest_observations(graph: Graph, entities: DataFrame | None = None) -> DataFr
                        "entity_name", "left_semi")
     nested = (obs.where(F.col("content").isNotNull())
               .groupBy("entity_name")
-              .agg(F.array_sort(F.collect_list(
+              .agg(F.sort_array(F.collect_list(
                   F.struct(observation_order_key().alias("k"), F.col("content"))))
                    .alias("_items"))
               .select(F.col("entity_name").alias("name"),

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from callmodel import Model
-from factweave.model import Graph
+from factweave.model import TABLE_KEYS, Graph
 from factweave.operators import reads
 from factweave.operators.replay import replay
 from factweave.session import new_folder
@@ -212,3 +212,11 @@ def test_stored_texts_are_read_once_for_the_final_graph(spark, sf0001):
     texts = replay(start, read_table(spark, sf0001, "calls")).graph.observations
     plan = texts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("struct<entity_name:string") == 1
+
+
+@pytest.mark.parametrize("table", ["observations", "relations"])
+def test_saving_a_replayed_graph_moves_its_rows_only_once(spark, odd_dir, table):
+    graph = replay(load_store(spark, odd_dir), read_table(spark, odd_dir, "calls")).graph
+    ordered = graph.conform().table(table).orderBy(*TABLE_KEYS[table])
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
