@@ -59,5 +59,7 @@ def trace_observations(graph: Graph, calls: DataFrame) -> DataFrame:
     source = distinct_calls(calls).select(F.col("seq").alias("_seq"), "seq", "tool", "session_id")
     texts = (graph.observations.groupBy(F.col("entity_name").alias("name"), "content")
              .agg(F.count(F.lit(1)).alias("copies"), F.max("seq").alias("_seq")))
-    return texts.join(source, "_seq", "left").select(
+    # All texts from before the log have number 0: joined to the calls, they would meet in one task.
+    logged = texts.where("_seq > 0").join(source, "_seq", "left").drop("_seq")
+    return logged.unionByName(texts.where("_seq = 0").drop("_seq"), allowMissingColumns=True).select(
         "name", "content", "copies", "seq", "tool", "session_id")

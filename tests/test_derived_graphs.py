@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callmodel import Model
 from factweave.functions.normalize import normalise
 from factweave.functions.text import STOP_WORDS, _PY_TOKEN, lexemes_of, stem_word
+from factweave.model import Graph
 from factweave.operators import changes, importance, reads
 from factweave.plans import graph_jobs, io_jobs, read_jobs, replay_jobs, write_jobs
 from factweave.sources.store import load_store
@@ -112,6 +114,22 @@ def test_sources_match_calls_applied_one_by_one(spark, tables):
     assert got == want
 
 
+def test_texts_from_before_the_log_do_not_meet_in_one_task(spark):
+    texts = spark.range(1000).selectExpr("'e' entity_name", "'text ' || id content", "0L seq")
+    calls = spark.createDataFrame([(1, "read_graph", "s")], "seq long, tool string, session_id string")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled",
+                                                    "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        traced = changes.trace_observations(Graph(texts, texts, texts), calls)
+        sizes = [r["count"] for r in traced.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
 def test_undone_session_matches_the_log_without_it(spark, odd_dir):
     start = _graph_rows(load_store(spark, odd_dir))
     calls = {c.seq: c for c in read_table(spark, odd_dir, "calls").collect()}.values()
