@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
+from itertools import takewhile
 
+import pytest
 from pyspark.sql import functions as F
 
 from factweave.model import OBSERVATION_SCHEMA, Graph
@@ -207,3 +210,17 @@ def test_latest_observation_reduces_texts_before_the_join(spark):
         ("ada", "newest", 3), ("bo", "no time", 2)}
     plan = latest._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan[plan.index("Join"):]
+
+
+@pytest.mark.parametrize("job", [textmine.top_lexemes_by_type])
+def test_entities_join_whole_texts_and_not_their_lexemes(spark, job):
+    entities = spark.createDataFrame([("a", "person"), ("b", "")], "name string, entity_type string")
+    texts = spark.createDataFrame([("a", "likes tea", 0, 0, 0), ("b", "tea", 0, 1, 0)],
+                                  "entity_name string, content string, seq int, pos int, idx int")
+    plan = job(Graph(entities, texts, texts))._jdf.queryExecution().executedPlan().toString()
+    nodes = [(re.search("[A-Za-z]", line).start(), line) for line in plan.splitlines() if line.strip()]
+    stemmed = [i for i, (_, line) in enumerate(nodes) if "ArrowEvalPython" in line]
+    assert stemmed
+    for i in stemmed:
+        below = takewhile(lambda node: node[0] > nodes[i][0], nodes[i + 1:])
+        assert any("Join" in line for _, line in below)
