@@ -212,7 +212,7 @@ def test_latest_observation_reduces_texts_before_the_join(spark):
     assert "Aggregate" in plan[plan.index("Join"):]
 
 
-@pytest.mark.parametrize("job", [textmine.top_lexemes_by_type])
+@pytest.mark.parametrize("job", [textmine.top_lexemes_by_type, textmine.suggest_entity_type])
 def test_entities_join_whole_texts_and_not_their_lexemes(spark, job):
     entities = spark.createDataFrame([("a", "person"), ("b", "")], "name string, entity_type string")
     texts = spark.createDataFrame([("a", "likes tea", 0, 0, 0), ("b", "tea", 0, 1, 0)],
