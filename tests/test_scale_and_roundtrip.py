@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factweave.model import OBSERVATION_SCHEMA, Graph
 from factweave.operators import profile, reads, textmine
 from factweave.plans import analytics_jobs, io_jobs
-from factweave.session import write_through
+from factweave.session import new_folder, write_through
 from factweave.sources.graph_store import load_graph, save_graph
 from factweave.sources.json_lines import export_json, import_json
 from factweave.sources.store import load_store
@@ -224,3 +224,11 @@ def test_entities_join_whole_texts_and_not_their_lexemes(spark, job):
     for i in stemmed:
         below = takewhile(lambda node: node[0] > nodes[i][0], nodes[i + 1:])
         assert any("Join" in line for _, line in below)
+
+
+def test_graph_saved_without_order_is_whole(spark, sf0001):
+    g = load_store(spark, sf0001)
+    back = load_graph(spark, save_graph(g, new_folder(spark, "unordered"), in_order=False))
+    for table in ("entities", "observations", "relations"):
+        want = g.conform().table(table)
+        assert back.table(table).exceptAll(want).isEmpty() and back.table(table).count() == want.count()
