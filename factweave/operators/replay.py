@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from factweave.functions.calls import items_of, validated_log, with_validity
 from factweave.model import Graph
-from factweave.session import ensure_checkpoint_dir
+from factweave.session import ensure_checkpoint_dir, write_through
 
 
 @dataclass(frozen=True)
@@ -151,10 +151,17 @@ def replay(start: Graph, calls: DataFrame) -> ReplayResult:
     spans = lifetimes(start.entities, ev["creates"], ev["deletes"]).checkpoint(eager=True)
     failed = failed_adds(ev["adds"], spans).checkpoint(eager=True)
     finals = spans.where(F.col("deleted_seq").isNull())
+    # What belongs to an entity of the starting graph stays unless the log deletes the entity. The
+    # deleted names are a small table of known size, so that texts need no shuffle to meet them.
+    ended, _ = write_through(spans.where((F.col("created_seq") == 0) & F.col("deleted_seq").isNotNull())
+                             .select("name"), "ended-names")
+
+    def of_lasting(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col(name).isNotNull()).join(
+            ended.withColumnRenamed("name", name), name, "left_anti")
 
     # Step 3: entities.
-    kept_start = start.entities.join(
-        finals.where(F.col("created_seq") == 0).select("name"), "name", "left_semi")
+    kept_start = of_lasting(start.entities, "name")
     new_ents = finals.where(F.col("created_seq") > 0).select(
         "name", "entity_type", "created_at", F.col("created_at").alias("updated_at"))
     entities = kept_start.unionByName(new_ents)
@@ -162,9 +169,7 @@ def replay(start: Graph, calls: DataFrame) -> ReplayResult:
     # Step 4: observations, with event keys (ev_seq, ev_item) and order keys.
     fin = finals.select(F.col("name").alias("entity_name"), F.col("created_seq").alias("cs"),
                         F.col("created_item").alias("ci"))
-    from_start = (start.observations
-                  .join(fin.where(F.col("cs") == 0).select("entity_name"), "entity_name",
-                        "left_semi")
+    from_start = (of_lasting(start.observations, "entity_name")
                   .withColumn("ev_seq", F.lit(0).cast("bigint"))
                   .withColumn("ev_item", F.lit(0).cast("int")))
     created = (ev["creates"]
@@ -196,12 +201,7 @@ def replay(start: Graph, calls: DataFrame) -> ReplayResult:
                     .select("entity_name", "content", "created_at", "seq", "pos", "idx"))
 
     # Step 5: relations.
-    unchanged = finals.where(F.col("created_seq") == 0)
-    rels_from_start = (start.relations
-                       .join(unchanged.select(F.col("name").alias("from_name")), "from_name",
-                             "left_semi")
-                       .join(unchanged.select(F.col("name").alias("to_name")), "to_name",
-                             "left_semi")
+    rels_from_start = (of_lasting(of_lasting(start.relations, "from_name"), "to_name")
                        .select("from_name", "to_name", "relation_type", "created_at",
                                F.lit(0).cast("bigint").alias("ev_seq"),
                                F.lit(0).cast("int").alias("ev_item")))

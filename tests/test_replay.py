@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -220,3 +221,22 @@ def test_saving_a_replayed_graph_moves_its_rows_only_once(spark, odd_dir, table)
     ordered = graph.conform().table(table).orderBy(*TABLE_KEYS[table])
     plan = ordered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1
+
+
+def test_stored_texts_stay_in_place_while_deleted_entities_are_left_out(spark, odd_dir):
+    start = load_graph(spark, save_graph(load_store(spark, odd_dir), new_folder(spark, "start"), in_order=False))
+    texts = replay(start, read_table(spark, odd_dir, "calls")).graph.observations
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[entity_name[^\n]*LeftAnti", plan)
+
+
+def test_text_index_of_a_snapshot_reads_the_saved_graph(spark, odd_dir):
+    snapshots, read = new_folder(spark, "snapshots"), []
+
+    def index_of(saved):
+        read.extend(saved.observations.inputFiles())
+        return jobs.observation_name_index(saved)
+
+    jobs._save_snapshot(load_store(spark, odd_dir), snapshots, -1, 0, index_of)
+    assert read and all(f"{snapshots}/graphs/" in file for file in read)
+    assert jobs.current_index(spark, snapshots).count() > 0
